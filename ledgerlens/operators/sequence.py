@@ -23,11 +23,17 @@ def keep_first(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) ->
     it runs as a partial aggregation: every map task already collapses the
     copies it holds.  A key repeated millions of times therefore never lands
     in one task as millions of rows, which a ranking window would do.
+
+    Copies that tie on ``order`` are ranked column by column in the frame's
+    order, a present value before a NULL and then by value, so the most
+    complete copy wins and the choice never depends on row order.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in list(order) + rest])
-    first = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
+    fields = [F.col(c) for c in order]
+    for c in rest:
+        fields += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c)]
+    first = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first"))
     return first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in df.columns if c not in keys])
 
 
