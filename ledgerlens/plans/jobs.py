@@ -7,8 +7,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import facts, marts, quality, reports
+from ledgerlens.plans import facts, history, marts, pipeline, quality, rejects, reports
 from ledgerlens.plans.warehouse import Warehouse
+from ledgerlens.session import fresh_dir
+from ledgerlens.sources import feeds
+from ledgerlens.sources.bronze import load_bronze
 
 
 def stage_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -242,3 +245,29 @@ def stamp_built_at(spark: SparkSession, feed_dir: str) -> DataFrame:
     return stamped.select(
         "customer_id", "is_active90", "txn_count_90d", "txn_amount_90d", "total_txn_value_lifetime", "built_at"
     )
+
+
+def snapshot_customer_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customer history after applying every extract as its own persisted run."""
+    return history.snapshot_customer_history(spark, feed_dir, fresh_dir(spark, "customer-history"))
+
+
+def snapshot_enrollment_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Enrollment history after applying every extract as its own persisted run."""
+    return history.snapshot_enrollment_history(spark, feed_dir, fresh_dir(spark, "enrollment-history"))
+
+
+def load_bronze_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Copy the four feeds into bronze tables and report rows loaded."""
+    return load_bronze(spark, feed_dir, fresh_dir(spark, "bronze"))
+
+
+def customer_feed_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return rejects.customer_feed_rejects(feeds.read_feed(spark, feed_dir, feeds.CUSTOMER_FEED))
+
+
+def daily_customer_build(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The full build for reporting date 2024-12-31, run at 2025-01-01 06:00."""
+    return pipeline.daily_customer_build(
+        spark, feed_dir, fresh_dir(spark, "build"), dt.datetime(2025, 1, 1, 6, 0, 0)
+    )

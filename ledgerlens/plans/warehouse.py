@@ -56,6 +56,12 @@ class Warehouse:
         self.period = period
         self._raw = dict(raw or {})
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Replace a relation by ``df`` (for instance its published table)."""
+        self.__dict__[name] = df
+        if name.startswith("stage_"):
+            self.__dict__["stg_" + name[len("stage_"):]] = df
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
             self._raw[name] = feeds.read_feed(self.spark, self.feed_dir, name)
@@ -134,18 +140,18 @@ class Warehouse:
         return facts.fact_product_enrollments(self.stg_product_enrollments, self.dim_product)
 
     # relation names as published --------------------------------------
-    @property
+    @cached_property
     def stage_customer(self) -> DataFrame:
         return self.stg_customer
 
-    @property
+    @cached_property
     def stage_crm_interactions(self) -> DataFrame:
         return self.stg_crm_interactions
 
-    @property
+    @cached_property
     def stage_product_enrollments(self) -> DataFrame:
         return self.stg_product_enrollments
 
-    @property
+    @cached_property
     def stage_transaction_history(self) -> DataFrame:
         return self.stg_transaction_history
