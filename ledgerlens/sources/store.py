@@ -144,3 +144,38 @@ class HistoryStore:
             [self.schema[self.spec.key], T.StructField("run_ts", T.TimestampNTZType(), True)]
         )
         return read_or_empty(self.spark, f"{self.path}/quarantine", schema)
+
+
+VERSION_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
+
+
+class VersionedTable:
+    """A small state table replaced as a whole per version (for instance per
+    streaming micro-batch).
+
+    Each version is written to ``v=<n>`` and then recorded in ``_commits``;
+    readers see the newest recorded version, so a version interrupted while
+    being written is never read, and writing a version again replaces it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def committed(self) -> list[int]:
+        log = read_or_empty(self.spark, f"{self.path}/_commits", VERSION_SCHEMA)
+        return sorted({r.version for r in log.collect()})
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest committed version (older than ``before`` if given)."""
+        done = [v for v in self.committed() if before is None or v < before]
+        if not done:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={max(done)}")
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        self.spark.createDataFrame([(version,)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/_commits"
+        )
