@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import facts, history, marts, pipeline, quality, rejects, reports
+from ledgerlens.plans import facts, history, marts, pipeline, quality, rejects, reports, scoring
 from ledgerlens.plans.warehouse import Warehouse
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import feeds
@@ -271,3 +271,13 @@ def daily_customer_build(spark: SparkSession, feed_dir: str) -> DataFrame:
     return pipeline.daily_customer_build(
         spark, feed_dir, fresh_dir(spark, "build"), dt.datetime(2025, 1, 1, 6, 0, 0)
     )
+
+
+def churn_risk_scoring(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Risk that each current customer is inactive in the 90 days after 2024-12-31."""
+    return scoring.churn_risk_scores(Warehouse(spark, feed_dir))
+
+
+def customer_value_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Four value and engagement segments of the current customers."""
+    return scoring.value_segments(Warehouse(spark, feed_dir))
