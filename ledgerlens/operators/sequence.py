@@ -89,3 +89,45 @@ def previous_in_sequence(
     for v in values:
         out = out.withColumn(f"prev_{v}", prev.getField(v))
     return out.drop("_bucket", "_prev", "_prev_tail")
+
+
+def numbered_occurrences(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    name: str = "occurrence",
+) -> DataFrame:
+    """Rows of ``df`` (columns ``key`` and ``order`` only) numbered 1, 2, ...
+    within each key in ``order`` (ascending, NULLs first).
+
+    Rows equal in all columns are interchangeable, so they are first
+    collapsed into one row with a count by a map-side combined aggregation;
+    a key repeated millions of times with few distinct rows costs almost
+    nothing.  Offsets are then taken per (key, first order column) slice and
+    across slices from a small per-slice summary, so no key is gathered in
+    one task either; the numbered rows are expanded back at the end.
+    """
+    bucket = order[0]
+    counted = df.groupBy(key, *order).agg(F.count(F.lit(1)).alias("_n"))
+    sort = [F.col(c).asc_nulls_first() for c in order[1:]]
+    local = counted.withColumn(
+        "_local",
+        F.coalesce(F.sum("_n").over(Window.partitionBy(key, bucket).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    slices = counted.groupBy(key, bucket).agg(F.sum("_n").alias("_slice_n"))
+    slices = slices.withColumn(
+        "_slice_start",
+        F.coalesce(
+            F.sum("_slice_n").over(
+                Window.partitionBy(key).orderBy(F.col(bucket).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).select(F.col(key).alias("_s_key"), F.col(bucket).alias("_s_bucket"), "_slice_start")
+    joined = local.join(
+        slices, (F.col(key) == F.col("_s_key")) & F.col(bucket).eqNullSafe(F.col("_s_bucket"))
+    )
+    start = F.col("_slice_start") + F.col("_local")
+    return joined.select(
+        key, *order, F.explode(F.sequence(start + 1, start + F.col("_n"))).alias(name)
+    )

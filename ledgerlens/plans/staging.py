@@ -1,19 +1,19 @@
 """Staging: type, clean and key every feed row.
 
 Staging keeps one row per feed row (repeats included); deduplication belongs
-to history and facts.  Every function is a single projection (plus one keyed
-window for interactions), so Catalyst fuses it into the scan of the feed.
+to history and facts.  Every function is a single projection fused into the
+scan of the feed, except the numbering of repeated interaction ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import strict_date
 from ledgerlens.functions.keys import event_key, surrogate_key
 from ledgerlens.functions.text import normalize_phone, trimmed, trimmed_lower
-from ledgerlens.operators.sequence import occurrence_number
+from ledgerlens.operators.sequence import numbered_occurrences
 
 CUSTOMER_ATTRIBUTES = (
     "first_name",
@@ -41,28 +41,29 @@ def stage_customer(raw: DataFrame) -> DataFrame:
     )
 
 
-def interaction_order() -> list[Column]:
-    """Order of repeated interaction ids: date, customer, type (NULLs first)."""
-    return [
-        F.col("interaction_date").asc_nulls_first(),
-        F.col("customer_id").asc_nulls_first(),
-        F.upper(F.trim("interaction_type")).asc_nulls_first(),
-        F.lower("interaction_type").asc_nulls_first(),
-    ]
-
-
 def stage_crm_interactions(raw: DataFrame) -> DataFrame:
     """Lower-case the type (untrimmed) and key every row by (id, occurrence).
 
-    The CRM reuses interaction ids; numbering the rows of each id gives every
-    row its own key.
+    The CRM reuses interaction ids; the rows of each id are numbered by date,
+    customer, upper-cased trimmed type and lower-cased type (NULLs first),
+    and the key hashes id and number.  Rows that tie on all of these give the
+    same staged values, so which of them gets which number does not matter.
     """
-    numbered = occurrence_number(raw, "interaction_id", interaction_order(), "occurrence")
+    ordered = raw.select(
+        "interaction_id",
+        "interaction_date",
+        "customer_id",
+        F.upper(F.trim("interaction_type")).alias("_type_upper"),
+        F.lower("interaction_type").alias("interaction_type"),
+    )
+    numbered = numbered_occurrences(
+        ordered, "interaction_id", ["interaction_date", "customer_id", "_type_upper", "interaction_type"]
+    )
     return numbered.select(
         surrogate_key("interaction_id", "occurrence").alias("interaction_pk"),
         "interaction_id",
         "customer_id",
-        F.lower("interaction_type").alias("interaction_type"),
+        "interaction_type",
         "interaction_date",
     )
 
