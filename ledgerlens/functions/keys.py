@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text written in place of a NULL key part, so that keys stay equal to those of
-# tables built by the original SQL models.
+# Text written in place of a NULL key part.  It is the token the bank's
+# existing warehouse keys use, so keys built here agree with keys built there.
 NULL_TOKEN = "_dbt_utils_surrogate_key_null_"
 
 

@@ -103,6 +103,24 @@ def fact_interactions(stg_interactions: DataFrame) -> DataFrame:
     )
 
 
+def interaction_events(raw_interactions: DataFrame) -> DataFrame:
+    """The interaction fact without its key: the same rows (one per feed row)
+    with id, date key, customer and typed value.
+
+    Reports that count or date contacts read this projection, which fuses
+    into the scan; numbering repeated ids is only paid for where the key is
+    published.
+    """
+    t = F.lower("interaction_type")
+    return raw_interactions.select(
+        "interaction_id",
+        date_key("interaction_date").alias("interaction_date_pk"),
+        "customer_id",
+        F.when(F.trim(t) != "", t).alias("interaction_type"),
+        F.lit(1).cast("int").alias("interaction_count"),
+    )
+
+
 def latest_extract(stg: DataFrame, col: str = "extract_date") -> DataFrame:
     """Rows of the newest extract, selected with a scalar subquery in-plan."""
     return stg.where(F.col(col) == stg.agg(F.max(col)).scalar())

@@ -12,6 +12,7 @@ from ledgerlens.plans.warehouse import Warehouse
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import feeds
 from ledgerlens.sources.bronze import load_bronze
+from ledgerlens.sources.store import replace_partitions
 
 
 def stage_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -233,9 +234,11 @@ def customer_360_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def customer_360_monthly_backfill(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Activity figures of the profile at every month end of 2024."""
+    """Activity figures of the profile at every month end of 2024, written one
+    partition per reporting date (rerunning a month replaces only its own)."""
     wh = Warehouse(spark, feed_dir)
-    return marts.activity_backfill(wh, marts.month_ends(2024))
+    backfill = marts.activity_backfill(wh, marts.month_ends(2024))
+    return replace_partitions(backfill, fresh_dir(spark, "profile-backfill"), ["as_of_date"])
 
 
 def stamp_built_at(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -281,3 +284,7 @@ def churn_risk_scoring(spark: SparkSession, feed_dir: str) -> DataFrame:
 def customer_value_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Four value and engagement segments of the current customers."""
     return scoring.value_segments(Warehouse(spark, feed_dir))
+
+
+def duplicate_contact_groups(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return reports.duplicate_contact_groups(Warehouse(spark, feed_dir))

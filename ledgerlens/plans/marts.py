@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import key_of, key_to_date, window_bounds
+from ledgerlens.functions.dates import key_of, key_to_date, ts_lit, window_bounds
 from ledgerlens.functions.money import cents, rounded
 from ledgerlens.functions.text import trimmed_lower
 from ledgerlens.operators.history import current_versions
@@ -123,7 +123,7 @@ def customer_profiles(wh, as_of: dt.date | None = None, days: int | None = None,
     days = days or wh.period.window_days
     customers = current_versions(wh.dim_customer).select("customer_id", *CUSTOMER_ATTRIBUTES)
     tx = transaction_metrics(wh.fact_transactions, as_of, days)
-    intr = interaction_activity(wh.fact_interactions, as_of, days)
+    intr = interaction_activity(wh.interaction_events, as_of, days)
     held = holdings(wh.fact_product_enrollments, wh.dim_product)
     joined = customers.join(tx, "customer_id", "left").join(intr, "customer_id", "left").join(
         held, "customer_id", "left"
@@ -206,7 +206,7 @@ def activity_backfill(wh, as_of_dates: list[dt.date], days: int | None = None) -
         F.max("transaction_date_pk").alias("_last_tx"),
     )
     intr = fan_out(
-        wh.fact_interactions.where(F.col("customer_id").isNotNull() & F.col("interaction_date_pk").isNotNull()),
+        wh.interaction_events.where(F.col("customer_id").isNotNull() & F.col("interaction_date_pk").isNotNull()),
         "interaction_date_pk",
     ).groupBy("as_of_date", "customer_id").agg(
         F.count(F.lit(1)).alias("_i"), F.max("interaction_date_pk").alias("_last_in")
@@ -225,6 +225,4 @@ def activity_backfill(wh, as_of_dates: list[dt.date], days: int | None = None) -
 
 def stamp_built_at(profile: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Add ``built_at``: the run's timestamp parameter (never the wall clock)."""
-    from ledgerlens.functions.dates import ts_lit
-
     return profile.withColumn("built_at", ts_lit(run_ts))

@@ -10,8 +10,6 @@ build before the next layer, so later layers keep their previous content.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +34,10 @@ SILVER = (
     "fact_interactions",
 )
 
-
-@dataclass(frozen=True)
-class BuildResult:
-    profile: DataFrame
-    root: str
+DATE_PARTITIONED = {
+    "fact_transactions": "transaction_date_pk",
+    "fact_interactions": "interaction_date_pk",
+}
 
 
 def _gate(wh: Warehouse, root: str, layer: str, relations: set[str], rid: int) -> None:
@@ -85,9 +82,11 @@ def daily_customer_build(
     wh.use("customer_history", cust_store.read())
     wh.use("enrollment_history", enr_store.read())
 
-    # silver
+    # silver; facts are laid out by date key so date-bounded readers prune
     for name in SILVER:
-        wh.use(name, publish_table(getattr(wh, name), f"{root}/silver/{name}"))
+        layout = DATE_PARTITIONED.get(name)
+        wh.use(name, publish_table(getattr(wh, name), f"{root}/silver/{name}", [layout] if layout else None))
+    wh.use("interaction_events", wh.fact_interactions)
     publish_table(
         duplicate_transaction_copies(wh.stg_transactions_with_arrival, wh.distinct_transactions),
         f"{root}/quarantine/transaction_copies",

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import key_to_date, ts_lit, key_of
+from ledgerlens.functions.dates import key_of, key_to_date, ts_lit
 from ledgerlens.functions.keys import surrogate_key
 from ledgerlens.functions.money import cent_sum, cents, rounded
 from ledgerlens.functions.text import trimmed_lower
@@ -22,6 +22,7 @@ from ledgerlens.operators.sequence import consecutive_versions, previous_in_sequ
 from ledgerlens.plans import marts
 from ledgerlens.plans.facts import FACT_TRANSACTION_COLUMNS, latest_extract
 from ledgerlens.plans.staging import CUSTOMER_ATTRIBUTES
+from ledgerlens.plans.warehouse import extract_runs
 from ledgerlens.sources import feeds
 
 SUCCESS = "SUCCESS"
@@ -97,7 +98,7 @@ def weekday_activity(wh) -> DataFrame:
         )
 
     tx = per_weekday(wh.fact_transactions, "transaction_date_pk", "txn_count")
-    intr = per_weekday(wh.fact_interactions, "interaction_date_pk", "interaction_count")
+    intr = per_weekday(wh.interaction_events, "interaction_date_pk", "interaction_count")
     return tx.join(intr, ["day_of_week", "is_weekend"], "full_outer").select(
         "day_of_week",
         "is_weekend",
@@ -179,7 +180,7 @@ def dormant_product_holders(wh, as_of: dt.date | None = None) -> DataFrame:
     )
     limit = key_of(as_of)
     tx = wh.fact_transactions.select("customer_id", F.col("transaction_date_pk").alias("_k"))
-    intr = wh.fact_interactions.select("customer_id", F.col("interaction_date_pk").alias("_k"))
+    intr = wh.interaction_events.select("customer_id", F.col("interaction_date_pk").alias("_k"))
     last = (
         tx.unionByName(intr)
         .where(F.col("customer_id").isNotNull() & F.col("_k").isNotNull() & (F.col("_k") <= limit))
@@ -315,8 +316,6 @@ def check_enrollment_key_rewrites(wh) -> DataFrame:
 def returning_customers(wh) -> DataFrame:
     """Gaps in a customer's presence across consecutive extracts."""
     raw = wh.raw(feeds.CUSTOMER_FEED)
-    from ledgerlens.plans.warehouse import extract_runs
-
     runs = extract_runs(raw)
     run_array = F.array(*[F.lit(str(r)).cast("date") for r in runs])
     present = raw.select("customer_id", "extract_date").distinct().withColumn(
@@ -359,6 +358,30 @@ def _contact_edges(current: DataFrame) -> DataFrame:
     return email.unionByName(mobile)
 
 
+def duplicate_contact_groups(wh) -> DataFrame:
+    """Shared contact details: one row per e-mail address or local mobile
+    number held by two or more current customers, with how many hold it and
+    the smallest of their ids.
+
+    This is the linear form of a duplicate-candidate report: a value shared
+    by n customers is one row, not n(n - 1) / 2 pairs.
+    """
+    current = current_versions(wh.dim_customer)
+    email = current.select("customer_id", F.lit("email").alias("contact_type"), F.col("email").alias("contact_value"))
+    mobile = current.select(
+        "customer_id",
+        F.lit("mobile").alias("contact_type"),
+        F.when(F.col("mobile").startswith("0"), F.col("mobile")).alias("contact_value"),
+    )
+    return (
+        email.unionByName(mobile)
+        .where(F.col("contact_value").isNotNull())
+        .groupBy("contact_type", "contact_value")
+        .agg(F.count_distinct("customer_id").alias("customers"), F.min("customer_id").alias("smallest_customer_id"))
+        .where(F.col("customers") > 1)
+    )
+
+
 def customer_identity_resolution(wh) -> DataFrame:
     """Group current customers linked, directly or transitively, by a shared
     e-mail or local mobile number; the unified id is the smallest member."""
@@ -434,7 +457,7 @@ def transaction_activity_90d(wh) -> DataFrame:
 
 
 def interaction_activity_90d(wh) -> DataFrame:
-    return marts.interaction_activity(wh.fact_interactions, wh.period.as_of, wh.period.window_days)
+    return marts.interaction_activity(wh.interaction_events, wh.period.as_of, wh.period.window_days)
 
 
 def customer_holdings(wh) -> DataFrame:

@@ -42,7 +42,7 @@ def customer_features(wh, at: dt.date, days: int = 90) -> DataFrame:
     """Activity, value and holdings features of current customers as of ``at``."""
     limit = key_of(at)
     tx = wh.fact_transactions.where(F.col("transaction_date_pk") <= limit)
-    intr = wh.fact_interactions.where(F.col("interaction_date_pk") <= limit)
+    intr = wh.interaction_events.where(F.col("interaction_date_pk") <= limit)
     metrics = marts.transaction_metrics(tx, at, days)
     contacts = marts.interaction_activity(intr, at, days)
     last_any = (
@@ -82,7 +82,7 @@ def inactive_after(wh, at: dt.date, days: int = 90) -> DataFrame:
     tx = wh.fact_transactions.where(
         F.col("transaction_date_pk").between(lo, hi) & (F.col("transaction_amount") != 0)
     ).select("customer_id")
-    intr = wh.fact_interactions.where(F.col("interaction_date_pk").between(lo, hi)).select("customer_id")
+    intr = wh.interaction_events.where(F.col("interaction_date_pk").between(lo, hi)).select("customer_id")
     active = tx.unionByName(intr).where(F.col("customer_id").isNotNull()).distinct().withColumn("_active", F.lit(1))
     customers = current_versions(wh.dim_customer).select("customer_id")
     return customers.join(active, "customer_id", "left").select(

@@ -135,6 +135,10 @@ class Warehouse:
     def fact_interactions(self) -> DataFrame:
         return facts.fact_interactions(self.stg_crm_interactions)
 
+    @cached_property
+    def interaction_events(self) -> DataFrame:
+        return facts.interaction_events(self.raw(feeds.INTERACTION_FEED))
+
     @cached_property
     def fact_product_enrollments(self) -> DataFrame:
         return facts.fact_product_enrollments(self.stg_product_enrollments, self.dim_product)

@@ -47,12 +47,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Fully replace the table at ``path`` with ``df`` and return a reader of it."""
+    """Fully replace the table at ``path`` with ``df`` and return a reader of it.
+
+    With ``partition_by`` the table is laid out one folder per value, so
+    readers filtering on those columns skip whole folders.  The rows are
+    rebalanced on the partition columns first: adaptive execution then cuts
+    a large value into several files and merges small ones, instead of one
+    task per value or one file per task and value.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def append_since_watermark(source: DataFrame, target_path: str, col: str) -> DataFrame:
@@ -179,3 +186,16 @@ class VersionedTable:
         self.spark.createDataFrame([(version,)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_commits"
         )
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Write ``df`` partitioned by ``partition_by``, replacing only the
+    partitions present in ``df`` (dynamic overwrite); other partitions of the
+    table stay as they are.  Returns a reader of the whole table."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

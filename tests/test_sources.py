@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
 
 from ledgerlens.plans import history
 from ledgerlens.plans.staging import stage_customer
@@ -87,3 +86,13 @@ def test_versioned_table_reads_committed_only(spark):
     table.write(spark.createDataFrame([(1, 2)], "k int, v int"), 1)
     assert [tuple(r) for r in table.read().collect()] == [(1, 2)]
     assert [tuple(r) for r in table.read(before=1).collect()] == [(1, 1)]
+
+
+def test_replace_partitions_keeps_other_partitions(spark):
+    from ledgerlens.sources.store import replace_partitions
+
+    path = _scratch() + "/backfill"
+    d1, d2 = dt.date(2024, 1, 31), dt.date(2024, 2, 29)
+    replace_partitions(spark.createDataFrame([(d1, 1, 10), (d2, 1, 20)], "as_of_date date, k int, v int"), path, ["as_of_date"])
+    table = replace_partitions(spark.createDataFrame([(d2, 1, 21), (d2, 2, 5)], "as_of_date date, k int, v int"), path, ["as_of_date"])
+    assert sorted(tuple(r) for r in table.collect()) == [(d1, 1, 10), (d2, 1, 21), (d2, 2, 5)]

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
 
 from ledgerlens.sources import feeds
 from ledgerlens.streaming.ingest import ingest_landing, read_bronze
