@@ -97,3 +97,9 @@ def window_bounds(as_of: dt.date | str, days: int) -> tuple[dt.date, dt.date]:
 
 def key_of(value: dt.date) -> int:
     return value.year * 10000 + value.month * 100 + value.day
+
+
+def split_timestamp(ts_col: str | Column) -> tuple[Column, Column]:
+    """Calendar date and 'HH:mm:ss' time-of-day label of a timestamp."""
+    ts = _c(ts_col)
+    return F.to_date(ts), F.date_format(ts, "HH:mm:ss")

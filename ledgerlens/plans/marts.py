@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import key_of, key_to_date, ts_lit, window_bounds
+from ledgerlens.functions.aggregates import any_positive, conditional_sum, distinct_list, nonzero
 from ledgerlens.functions.money import cents, rounded
 from ledgerlens.functions.text import trimmed_lower
 from ledgerlens.operators.history import current_versions
@@ -43,7 +44,7 @@ def transaction_metrics(fact_transactions: DataFrame, as_of: dt.date, days: int
     """Per customer: windowed count, sum and last date of non-zero
     transactions, and the lifetime sum, in one pass."""
     amount = F.col("transaction_amount")
-    hit = _in_window(F.col("transaction_date_pk"), as_of, days) & amount.isNotNull() & (amount != 0)
+    hit = _in_window(F.col("transaction_date_pk"), as_of, days) & nonzero(amount)
     return (
         fact_transactions.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -94,22 +95,18 @@ def holdings(fact_product_enrollments: DataFrame, dim_product: DataFrame) -> Dat
     """Per customer: current products held, distinct types, credit card limit.
 
     Joins on ``product_id`` alone, so a product id with two current versions
-    counts twice.  Types are reduced to distinct (customer, type) pairs before
-    they are collected, so the collected list is bounded by the type
-    vocabulary.
+    counts twice.  The collected type set per customer is bounded by the type
+    vocabulary, whatever the number of products.
     """
     current = current_versions(dim_product).select(
         "product_id", trimmed_lower("product_type").alias("_type")
     )
     joined = fact_product_enrollments.where(F.col("customer_id").isNotNull()).join(current, "product_id")
-    limit = F.when(F.col("_type") == "credit card", F.coalesce(F.col("credit_limit"), F.lit(0)))
-    per_type = joined.groupBy("customer_id", "_type").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(limit).alias("_limit")
-    )
-    return per_type.groupBy("customer_id").agg(
-        F.sum("_n").cast("bigint").alias("products_held_count"),
-        F.concat_ws(", ", F.sort_array(F.collect_list("_type"))).alias("product_types_held"),
-        F.coalesce(F.sum("_limit"), F.lit(0)).cast("decimal(28,2)").alias("total_credit_limit_current"),
+    is_card = F.col("_type") == "credit card"
+    return joined.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("products_held_count"),
+        distinct_list("_type").alias("product_types_held"),
+        conditional_sum("credit_limit", is_card).cast("decimal(28,2)").alias("total_credit_limit_current"),
     )
 
 
@@ -129,7 +126,7 @@ def customer_profiles(wh, as_of: dt.date | None = None, days: int | None = None,
         held, "customer_id", "left"
     )
     count = F.coalesce(F.col("txn_count_90d"), F.lit(0)).cast("bigint")
-    active = (count > 0) | (F.coalesce(F.col("interactions_90d"), F.lit(0)) > 0)
+    active = any_positive("txn_count_90d", "interactions_90d")
     out = joined.select(
         "customer_id",
         *CUSTOMER_ATTRIBUTES,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import strict_date
+from ledgerlens.functions.dates import split_timestamp, strict_date
 from ledgerlens.functions.keys import event_key, surrogate_key
 from ledgerlens.functions.text import normalize_phone, trimmed, trimmed_lower
 from ledgerlens.operators.sequence import numbered_occurrences
@@ -88,6 +88,7 @@ def stage_transaction_history(raw: DataFrame, keep_arrival: bool = False) -> Dat
     which picks the first-landed copy of a repeated key.
     """
     ts = F.col("transaction_date")
+    day, time_label = split_timestamp(ts)
     cols = [
         event_key("transaction_id", ts).alias("transaction_pk"),
         "transaction_id",
@@ -96,8 +97,8 @@ def stage_transaction_history(raw: DataFrame, keep_arrival: bool = False) -> Dat
         "transaction_amount",
         "closing_balance",
         ts.alias("transaction_ts"),
-        F.to_date(ts).alias("transaction_date"),
-        F.date_format(ts, "HH:mm:ss").alias("transaction_time"),
+        day.alias("transaction_date"),
+        time_label.alias("transaction_time"),
         "status",
     ]
     if keep_arrival:

@@ -199,3 +199,10 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Dat
         .parquet(path)
     )
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` to SQL under ``name`` without storing it (the plan is
+    inlined wherever the view is read)."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

@@ -101,3 +101,23 @@ def test_cent_sums_round_half_away_from_zero(spark):
     }
     assert got["b"] == (-2.5, -3.0)
     assert got["c"] == (1.01, 1.0)
+
+
+def test_cast_columns_strict_and_lenient(spark):
+    import pytest
+
+    from ledgerlens.operators.casting import cast_columns
+
+    df = spark.createDataFrame([("1", "2024-01-05", "7.5"), ("x", "2024-02-30", None)], "id string, d string, limit string")
+    lenient = cast_columns(df, {"id": "bigint", "d": "date", "limit": "double"}, {"limit": "credit_limit"}, strict=False)
+    assert lenient.columns == ["id", "d", "credit_limit"]
+    assert [tuple(r) for r in lenient.collect()] == [(1, dt.date(2024, 1, 5), 7.5), (None, None, None)]
+    with pytest.raises(Exception):
+        cast_columns(df, {"id": "bigint"}).collect()
+
+
+def test_publish_view(spark):
+    from ledgerlens.sources.store import publish_view
+
+    publish_view(spark.createDataFrame([(1,), (2,)], "k int"), "ledgerlens_test_view")
+    assert spark.sql("SELECT sum(k) AS s FROM ledgerlens_test_view").first().s == 3
