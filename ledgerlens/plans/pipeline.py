@@ -34,21 +34,26 @@ SILVER = (
     "fact_interactions",
 )
 
-DATE_PARTITIONED = {
+DATE_CLUSTERED = {
     "fact_transactions": "transaction_date_pk",
     "fact_interactions": "interaction_date_pk",
 }
 
 
-def _gate(wh: Warehouse, root: str, layer: str, relations: set[str], rid: int) -> None:
-    report = quality.quality_report(wh).where(F.col("relation").isin(*relations) | (
-        F.lit(layer == "staging") & (F.col("check_name") == "check_no_future_dates")
-    ))
-    path = f"{root}/quality/run={rid}/layer={layer}"
-    written = publish_table(report, path)
+def _gate(report: DataFrame, root: str, layer: str, rid: int) -> None:
+    """Write the layer's quality report for this run, then stop on a failed
+    blocking item."""
+    written = publish_table(report, f"{root}/quality/run={rid}/layer={layer}")
     quality.enforce(written)
 
 
+def _layer_items(wh: Warehouse, layer: str, relations: set[str]) -> DataFrame:
+    in_layer = F.col("relation").isin(*relations)
+    if layer == "staging":
+        in_layer = in_layer | (F.col("check_name") == "check_no_future_dates")
+    return quality.quality_report(wh).where(in_layer)
+
+
 def daily_customer_build(
     spark: SparkSession,
     feed_dir: str,
@@ -72,7 +77,7 @@ def daily_customer_build(
     for name in STAGING:
         wh.use(name, publish_table(getattr(wh, name), f"{root}/staging/{name}"))
     publish_table(customer_feed_rejects(bronze[feeds.CUSTOMER_FEED]), f"{root}/quarantine/customer_feed_rejects")
-    _gate(wh, root, "staging", set(STAGING), rid)
+    _gate(_layer_items(wh, "staging", set(STAGING)), root, "staging", rid)
 
     # histories: one run per extract, persisted between builds
     cust_store = history.customer_store(spark, f"{root}/history/customer")
@@ -82,18 +87,20 @@ def daily_customer_build(
     wh.use("customer_history", cust_store.read())
     wh.use("enrollment_history", enr_store.read())
 
-    # silver; facts are laid out by date key so date-bounded readers prune
+    # silver; facts are clustered by date key so date-bounded readers prune
     for name in SILVER:
-        layout = DATE_PARTITIONED.get(name)
-        wh.use(name, publish_table(getattr(wh, name), f"{root}/silver/{name}", [layout] if layout else None))
+        layout = DATE_CLUSTERED.get(name)
+        wh.use(
+            name, publish_table(getattr(wh, name), f"{root}/silver/{name}", cluster_by=[layout] if layout else None)
+        )
     wh.use("interaction_events", wh.fact_interactions)
     publish_table(
         duplicate_transaction_copies(wh.stg_transactions_with_arrival, wh.distinct_transactions),
         f"{root}/quarantine/transaction_copies",
     )
-    _gate(wh, root, "silver", set(SILVER), rid)
+    _gate(_layer_items(wh, "silver", set(SILVER)), root, "silver", rid)
 
     # gold
     profile = publish_table(marts.customer_profiles(wh, active_only=True), f"{root}/gold/customer_360")
-    _gate(wh, root, "gold", {"customer_360"}, rid)
+    _gate(quality.profile_report(profile), root, "gold", rid)
     return profile

@@ -208,6 +208,25 @@ def quality_report(wh, as_of: dt.date | None = None) -> DataFrame:
     )
 
 
+def profile_report(profile: DataFrame, relation_name: str = "customer_360") -> DataFrame:
+    """Checks of the published profile: customer_id present and unique
+    (blocking), and only active customers published."""
+    nulls = profile.agg(F.count(F.when(F.col("customer_id").isNull(), 1)).alias("violations"))
+    dup = checks.duplicate_keys(profile, relation_name, ["customer_id"])
+    dups = dup.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("violations"))
+    inactive = profile.agg(F.count(F.when(~F.coalesce(F.col("is_active90"), F.lit(False)), 1)).alias("violations"))
+    report = _union(
+        [
+            _item("check_not_null", relation_name, "customer_id", nulls, True),
+            _item("check_unique_keys", relation_name, "", dups, True),
+            _item("check_accepted_values", relation_name, "is_active90", inactive),
+        ]
+    )
+    return report.select(
+        "check_name", "relation", "column_name", "violations", (F.col("violations") == 0).alias("passed"), "blocking"
+    )
+
+
 class QualityGateFailed(RuntimeError):
     """Raised when a blocking check item fails."""
 

@@ -46,18 +46,28 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
-def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def publish_table(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    cluster_by: list[str] | None = None,
+) -> DataFrame:
     """Fully replace the table at ``path`` with ``df`` and return a reader of it.
 
-    With ``partition_by`` the table is laid out one folder per value, so
-    readers filtering on those columns skip whole folders.  The rows are
-    rebalanced on the partition columns first: adaptive execution then cuts
-    a large value into several files and merges small ones, instead of one
-    task per value or one file per task and value.
+    ``partition_by`` lays the table out one folder per value (rows are
+    rebalanced on those columns first, so adaptive execution splits a large
+    value over several files and merges small ones).  ``cluster_by`` instead
+    range-partitions and sorts the rows on those columns: every file then
+    covers a narrow, contiguous range, and readers filtering on them skip
+    files and row groups by their min/max statistics, without one folder per
+    value.
     """
-    writer = df.write.mode("overwrite")
     if partition_by:
         writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    elif cluster_by:
+        writer = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by).write.mode("overwrite")
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
@@ -98,9 +108,9 @@ class HistoryStore:
         log = read_or_empty(self.spark, f"{self.path}/_commits", COMMIT_SCHEMA)
         return sorted({r.run_id for r in log.select("run_id").collect()})
 
-    def read(self) -> DataFrame:
+    def read(self, done: list[int] | None = None) -> DataFrame:
         """The history as of the newest completed run."""
-        done = self.committed()
+        done = self.committed() if done is None else done
         if not done:
             return self.spark.createDataFrame([], self.schema)
         runs = read_or_empty(self.spark, f"{self.path}/runs", self._runs_schema)
@@ -119,7 +129,7 @@ class HistoryStore:
         rid = run_id(run_ts)
         if done and rid <= max(done):
             return False
-        versions, conflicts = apply_extract(self.read(), incoming, self.spec, ts_lit(run_ts))
+        versions, conflicts = apply_extract(self.read(done), incoming, self.spec, ts_lit(run_ts))
         state = F.when(F.col(self.spec.valid_to).isNull(), "open").otherwise("closed")
         (
             versions.select(*self.schema.fieldNames())
