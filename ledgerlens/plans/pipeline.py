@@ -84,6 +84,8 @@ def daily_customer_build(
     enr_store = history.enrollment_store(spark, f"{root}/history/enrollment")
     history.apply_customer_extracts(cust_store, bronze[feeds.CUSTOMER_FEED], extract_runs(bronze[feeds.CUSTOMER_FEED]))
     history.apply_enrollment_extracts(enr_store, bronze[feeds.ENROLLMENT_FEED], extract_runs(bronze[feeds.ENROLLMENT_FEED]))
+    publish_table(cust_store.quarantine(), f"{root}/quarantine/customer_history_conflicts")
+    publish_table(enr_store.quarantine(), f"{root}/quarantine/enrollment_history_conflicts")
     wh.use("customer_history", cust_store.read())
     wh.use("enrollment_history", enr_store.read())
 

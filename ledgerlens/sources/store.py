@@ -7,6 +7,8 @@ plus a commit log:
 * ``runs/run=<id>/state=closed`` - versions closed by that run (never
   rewritten afterwards);
 * ``runs/run=<id>/state=open``   - every open version after that run;
+* ``runs/run=<id>/state=conflict`` - keys that run skipped because their
+  rows in the extract disagree (the quarantine);
 * ``_commits``                   - one row per completed run.
 
 A run writes its folders first and appends to the log last.  Readers only
@@ -131,16 +133,19 @@ class HistoryStore:
             return False
         versions, conflicts = apply_extract(self.read(done), incoming, self.spec, ts_lit(run_ts))
         state = F.when(F.col(self.spec.valid_to).isNull(), "open").otherwise("closed")
-        (
-            versions.select(*self.schema.fieldNames())
-            .withColumn("state", state)
-            .write.mode("overwrite")
-            .partitionBy("state")
-            .parquet(f"{self.path}/runs/run={rid}")
-        )
-        conflicts.withColumn("run_ts", ts_lit(run_ts)).write.mode("overwrite").parquet(
-            f"{self.path}/quarantine/run={rid}"
+        # keys skipped for conflicting rows travel in the same write, under
+        # state=conflict, with the run time as valid_from
+        skipped = conflicts.select(
+            *[
+                F.col(f.name)
+                if f.name == self.spec.key
+                else (ts_lit(run_ts) if f.name == self.spec.valid_from else F.lit(None).cast(f.dataType)).alias(f.name)
+                for f in self.schema.fields
+            ],
+            F.lit("conflict").alias("state"),
         )
+        out = versions.select(*self.schema.fieldNames()).withColumn("state", state).unionByName(skipped)
+        out.write.mode("overwrite").partitionBy("state").parquet(f"{self.path}/runs/run={rid}")
         return True
 
     def commit_run(self, run_ts: dt.datetime) -> None:
@@ -157,10 +162,12 @@ class HistoryStore:
         return True
 
     def quarantine(self) -> DataFrame:
-        schema = T.StructType(
-            [self.schema[self.spec.key], T.StructField("run_ts", T.TimestampNTZType(), True)]
+        """Keys skipped by committed runs because their rows conflicted."""
+        done = self.committed()
+        runs = read_or_empty(self.spark, f"{self.path}/runs", self._runs_schema)
+        return runs.where((F.col("state") == "conflict") & F.col("run").isin(done)).select(
+            self.spec.key, F.col(self.spec.valid_from).alias("run_ts")
         )
-        return read_or_empty(self.spark, f"{self.path}/quarantine", schema)
 
 
 VERSION_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])

@@ -96,3 +96,17 @@ def test_replace_partitions_keeps_other_partitions(spark):
     replace_partitions(spark.createDataFrame([(d1, 1, 10), (d2, 1, 20)], "as_of_date date, k int, v int"), path, ["as_of_date"])
     table = replace_partitions(spark.createDataFrame([(d2, 1, 21), (d2, 2, 5)], "as_of_date date, k int, v int"), path, ["as_of_date"])
     assert sorted(tuple(r) for r in table.collect()) == [(d1, 1, 10), (d2, 1, 21), (d2, 2, 5)]
+
+
+def test_history_quarantine_lists_conflicting_keys(spark, small_dir):
+    from ledgerlens.plans.rejects import customer_feed_rejects
+
+    raw = feeds.read_feed(spark, small_dir, feeds.CUSTOMER_FEED)
+    store = history.customer_store(spark, _scratch())
+    history.apply_customer_extracts(store, raw)
+    got = {(r.customer_id, r.run_ts.date()) for r in store.quarantine().collect()}
+    expected = {
+        (r.customer_id, r.extract_date)
+        for r in customer_feed_rejects(raw).where("reason = 'conflicting_rows'").collect()
+    }
+    assert got == expected

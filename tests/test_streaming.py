@@ -80,3 +80,34 @@ def test_interaction_counts(spark):
         job.run(f"{root}/landing/*", f"{root}/ckpt")
     got = {(r.channel): (r.interactions, r.customers) for r in job.result().collect()}
     assert got == {"call": (4, 2), "unknown": (2, 1)}
+
+
+class _CrashOnce(TransactionStream):
+    """Fails once in the middle of a batch: after the fact rows are written,
+    before the daily totals are."""
+
+    crashed = False
+
+    def _update_totals(self, added, batch_id):
+        if not _CrashOnce.crashed:
+            _CrashOnce.crashed = True
+            raise RuntimeError("simulated executor loss")
+        super()._update_totals(added, batch_id)
+
+
+def test_transaction_stream_recovers_from_a_crash_mid_batch(spark):
+    import pytest
+
+    root = tempfile.mkdtemp(prefix="ledgerlens-crash-")
+    schema = feeds.SCHEMAS[feeds.TRANSACTION_FEED]
+    first, second = _batches()
+    spark.createDataFrame(first, schema).write.parquet(f"{root}/landing/g0")
+    job = _CrashOnce(spark, f"{root}/state", with_totals=True)
+    with pytest.raises(Exception):
+        job.run(f"{root}/landing/*", f"{root}/ckpt")
+    job.run(f"{root}/landing/*", f"{root}/ckpt")  # restart: the batch is replayed
+    spark.createDataFrame(second, schema).write.parquet(f"{root}/landing/g1")
+    job.run(f"{root}/landing/*", f"{root}/ckpt")
+    assert job.fact().count() == 5
+    totals = {r.transaction_date: (r.txn_count, r.total_amount) for r in job.daily_totals().collect()}
+    assert totals[dt.date(2024, 1, 1)] == (3, 4.5)
