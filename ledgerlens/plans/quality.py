@@ -153,42 +153,74 @@ def _item(check: str, rel, col, violations, blocking: bool = False) -> DataFrame
     ).withColumn("blocking", F.lit(blocking))
 
 
-def quality_report(wh, as_of: dt.date | None = None) -> DataFrame:
-    """One row per check item with its violation count, pass flag and whether
-    a failure blocks the next layer."""
-    items: list[DataFrame] = []
-    items.append(
-        check_not_null(wh).select(
-            F.lit("check_not_null").alias("check_name"),
-            "relation",
-            "column_name",
-            F.col("null_rows").alias("violations"),
-            F.lit(False).alias("blocking"),
+FUTURE_DATES = {"stage_transaction_history": "transaction_date", "stage_crm_interactions": "interaction_date"}
+FUTURE_RELATION = "stage_transaction_history, stage_crm_interactions"
+
+
+def _row_level_items(wh, as_of: dt.date) -> list[DataFrame]:
+    """Not-null, accepted-value, mobile-format and future-date items, fused
+    into one conditional aggregate (one scan) per relation."""
+    conditions: dict[str, list[tuple[str, str, object]]] = {}
+    for rel, cols in NOT_NULL.items():
+        for c in cols:
+            conditions.setdefault(rel, []).append(("check_not_null", c, F.col(c).isNull()))
+    for rel, c, values in ACCEPTED_VALUES:
+        conditions.setdefault(rel, []).append(
+            ("check_accepted_values", c, F.col(c).isNotNull() & ~F.col(c).isin(*values))
         )
+    conditions["stage_customer"].append(
+        ("check_mobile_format", "mobile", F.col("mobile").isNotNull() & ~F.col("mobile").startswith("0"))
     )
+    for rel, c in FUTURE_DATES.items():
+        conditions[rel].append(("check_no_future_dates", "", F.col(c) > date_lit(as_of)))
+
+    items = []
+    for rel, conds in conditions.items():
+        names = [f"_v{i}" for i in range(len(conds))]
+        counts = relation(wh, rel).agg(
+            *[F.count(F.when(cond, 1)).alias(n) for n, (_, _, cond) in zip(names, conds)]
+        )
+        labels = F.array(
+            *[
+                F.struct(F.lit(check).alias("check_name"), F.lit(col).alias("column_name"), F.col(n).alias("violations"))
+                for n, (check, col, _) in zip(names, conds)
+            ]
+        )
+        items.append(
+            counts.select(F.explode(labels).alias("_i")).select(
+                "_i.check_name",
+                F.when(F.col("_i.check_name") == "check_no_future_dates", F.lit(FUTURE_RELATION))
+                .otherwise(F.lit(rel))
+                .alias("relation"),
+                "_i.column_name",
+                "_i.violations",
+            )
+        )
+    fused = _union(items)
+    return [
+        fused.groupBy("check_name", "relation", "column_name")
+        .agg(F.sum("violations").cast("bigint").alias("violations"))
+        .withColumn("blocking", F.lit(False))
+    ]
+
+
+def quality_report(wh, as_of: dt.date | None = None) -> DataFrame:
+    """One row per check item with its violation count, pass flag and whether
+    a failure blocks the next layer.
+
+    Row-level items share one scan per relation; key uniqueness,
+    relationships and shared product ids each need their own aggregation.
+    """
+    as_of = as_of or wh.period.as_of
+    items: list[DataFrame] = _row_level_items(wh, as_of)
     for rel, key in UNIQUE_KEYS.items():
         dup = checks.duplicate_keys(relation(wh, rel), rel, key)
         v = dup.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("violations"))
         items.append(_item("check_unique_keys", rel, "", v, rel in BLOCKING_UNIQUE))
-    for rel, col, values in ACCEPTED_VALUES:
-        bad = checks.rejected_values(relation(wh, rel), rel, col, values)
-        v = bad.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("violations"))
-        items.append(_item("check_accepted_values", rel, col, v))
     for child, col, parent, field in RELATIONSHIPS:
         bad = checks.orphans(relation(wh, child), child, col, relation(wh, parent), field, parent in FIXED_SIZE)
         v = bad.agg(F.coalesce(F.sum("child_rows"), F.lit(0)).alias("violations"))
         items.append(_item("check_fact_relationships", child, col, v))
-    items.append(
-        _item("check_mobile_format", "stage_customer", "mobile", check_mobile_format(wh).agg(F.count(F.lit(1)).alias("violations")))
-    )
-    items.append(
-        _item(
-            "check_no_future_dates",
-            "stage_transaction_history, stage_crm_interactions",
-            "",
-            check_no_future_dates(wh, as_of).agg(F.count(F.lit(1)).alias("violations")),
-        )
-    )
     items.append(
         _item(
             "check_shared_product_ids",
