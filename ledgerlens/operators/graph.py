@@ -1,10 +1,9 @@
 """Connected components over an edge list, by iterated min-label propagation.
 
 Each round joins the edges with the current labels and keeps, per node, the
-smallest label it can see; rounds stop when no label changes.  Labels are
-checkpointed every round (to the session's checkpoint folder) so the plan
-does not grow with the number of rounds and a lost executor recomputes one
-round, not all of them.
+smallest label it can see; rounds stop when no label changes.  Every round's
+labels are written to shared storage, so the plan does not grow with the
+number of rounds and a lost executor recomputes one round, not all of them.
 """
 
 from __future__ import annotations
@@ -29,28 +28,42 @@ def star_edges(members: DataFrame, node: str, value: str) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", max_rounds: int = 100) -> DataFrame:
+def connected_components(
+    nodes: DataFrame,
+    edges: DataFrame,
+    work_dir: str,
+    node: str = "id",
+    max_rounds: int = 100,
+) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``
-    (undirected).  Returns (node, component).
+    (undirected).  Each round offers every node's label to its neighbours and
+    keeps the smallest, flagging nodes whose label dropped; the round's
+    labels are written once as a table under ``work_dir`` (shared storage),
+    which cuts the lineage and lets the next round and the convergence test
+    read them instead of recomputing.  Returns (node, component).
     """
+    spark = nodes.sparkSession
+    work_dir = work_dir.rstrip("/")
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("_n")).distinct().withColumn("_label", F.col("_n")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels, both.src == labels._n).select(F.col("dst").alias("_n"), F.col("_label"))
-        merged = (
-            labels.unionByName(offered).groupBy("_n").agg(F.min("_label").alias("_label")).checkpoint()
+    both.distinct().write.mode("overwrite").parquet(f"{work_dir}/edges")
+    both = spark.read.parquet(f"{work_dir}/edges")
+    start = nodes.select(F.col(node).alias("_n")).distinct().withColumn("_label", F.col("_n"))
+    start.write.mode("overwrite").parquet(f"{work_dir}/round=0")
+    labels = spark.read.parquet(f"{work_dir}/round=0")
+    for i in range(1, max_rounds + 1):
+        offered = both.join(labels, both.src == labels._n).select(
+            F.col("dst").alias("_n"), F.col("_label"), F.lit(False).alias("_own")
         )
-        changed = (
-            merged.join(labels.withColumnRenamed("_label", "_old"), "_n")
-            .where(F.col("_label") != F.col("_old"))
-            .limit(1)
-            .count()
+        current = labels.select("_n", "_label", F.lit(True).alias("_own"))
+        merged = current.unionByName(offered).groupBy("_n").agg(
+            F.min("_label").alias("_label"), F.min(F.when(F.col("_own"), F.col("_label"))).alias("_old")
         )
-        labels = merged
-        if changed == 0:
+        path = f"{work_dir}/round={i}"
+        merged.withColumn("_changed", F.col("_label") < F.col("_old")).write.mode("overwrite").parquet(path)
+        labels = spark.read.parquet(path)
+        if labels.where("_changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError("connected components did not converge")

@@ -23,6 +23,7 @@ from ledgerlens.plans import marts
 from ledgerlens.plans.facts import FACT_TRANSACTION_COLUMNS, latest_extract
 from ledgerlens.plans.staging import CUSTOMER_ATTRIBUTES
 from ledgerlens.plans.warehouse import extract_runs
+from ledgerlens.session import fresh_dir
 from ledgerlens.sources import feeds
 
 SUCCESS = "SUCCESS"
@@ -386,7 +387,8 @@ def customer_identity_resolution(wh) -> DataFrame:
     """Group current customers linked, directly or transitively, by a shared
     e-mail or local mobile number; the unified id is the smallest member."""
     current = current_versions(wh.dim_customer).select("customer_id", "email", "mobile")
-    components = connected_components(current, _contact_edges(current), node="customer_id")
+    work = fresh_dir(wh.spark, "identity-components")
+    components = connected_components(current, _contact_edges(current), work, node="customer_id")
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return components.join(sizes, "component").select(
         "customer_id", F.col("component").alias("unified_id"), "component_size"

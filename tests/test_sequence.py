@@ -59,3 +59,32 @@ def test_keep_first_prefers_earliest_then_complete(spark):
     df = spark.createDataFrame(rows, "k string, landed timestamp_ntz, file string, c bigint, x double")
     got = {r.k: tuple(r) for r in keep_first(df, "k", ["landed", "file"]).collect()}
     assert got == {"k1": ("k1", t1, "f1", 3, 8.0), "k2": ("k2", t1, "f1", 4, None)}
+
+
+def test_connected_components_against_brute_force(spark):
+    import tempfile
+
+    from ledgerlens.operators.graph import connected_components, star_edges
+
+    # made-up customers sharing contact values: one big household, chains and singletons
+    rows = [(i, "shared@x" if i % 3 == 0 else None, f"09{i // 2}" if i % 5 else None) for i in range(1, 61)]
+    members = spark.createDataFrame(rows, "id bigint, email string, mobile string")
+    edges = star_edges(members.select("id", F.col("email").alias("v")), "id", "v").unionByName(
+        star_edges(members.select("id", F.col("mobile").alias("v")), "id", "v")
+    )
+    got = {r.id: r.component for r in connected_components(members, edges, tempfile.mkdtemp(), node="id").collect()}
+    # brute force: union-find over all pairs sharing a value
+    parent = {i: i for i, _, _ in rows}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, ea, ma in rows:
+        for b, eb, mb in rows:
+            if a < b and ((ea and ea == eb) or (ma and ma == mb)):
+                ra, rb = find(a), find(b)
+                parent[max(ra, rb)] = min(ra, rb)
+    expected = {i: min(j for j in parent if find(j) == find(i)) for i in parent}
+    assert got == expected
