@@ -97,6 +97,7 @@ class HistoryStore:
         self.path = path.rstrip("/")
         self.spec = spec
         self.schema = schema
+        self._done: list[int] | None = None
 
     @property
     def _runs_schema(self) -> T.StructType:
@@ -106,9 +107,15 @@ class HistoryStore:
         )
 
     def committed(self) -> list[int]:
-        """Ids of completed runs (one small row per run)."""
-        log = read_or_empty(self.spark, f"{self.path}/_commits", COMMIT_SCHEMA)
-        return sorted({r.run_id for r in log.select("run_id").collect()})
+        """Ids of completed runs (one small row per run).
+
+        Read from the log once per store object and then kept up to date by
+        :meth:`commit_run`; a store has a single writer.
+        """
+        if self._done is None:
+            log = read_or_empty(self.spark, f"{self.path}/_commits", COMMIT_SCHEMA)
+            self._done = sorted({r.run_id for r in log.select("run_id").collect()})
+        return list(self._done)
 
     def read(self, done: list[int] | None = None) -> DataFrame:
         """The history as of the newest completed run."""
@@ -153,6 +160,8 @@ class HistoryStore:
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_commits"
         )
+        if self._done is not None:
+            self._done = sorted(set(self._done) | {run_id(run_ts)})
 
     def apply(self, incoming: DataFrame, run_ts: dt.datetime) -> bool:
         """Apply one extract as one run; False when it was already applied."""

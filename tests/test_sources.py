@@ -64,11 +64,13 @@ def test_history_store_survives_stop_and_replay(spark, small_dir):
     straight = history.customer_store(spark, _scratch())
     for d in extracts:
         assert straight.apply(history.customer_extract(staged, d), history.run_time(d))
-    interrupted = history.customer_store(spark, _scratch())
+    path = _scratch()
+    interrupted = history.customer_store(spark, path)
     for i, d in enumerate(extracts):
         if i == 2:
             interrupted.stage_run(history.customer_extract(staged, d), history.run_time(d))
-            assert interrupted.committed() and len(interrupted.committed()) == 2
+            interrupted = history.customer_store(spark, path)  # restarted process
+            assert len(interrupted.committed()) == 2
         interrupted.apply(history.customer_extract(staged, d), history.run_time(d))
         if i == 2:
             assert not interrupted.apply(history.customer_extract(staged, extracts[1]), history.run_time(extracts[1]))
