@@ -8,14 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def occurrence_number(
-    df: DataFrame, key: str, order: Sequence[Column], name: str = "occurrence"
-) -> DataFrame:
-    """Number the rows of each key 1, 2, ... in ``order``."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
-
-
 def keep_first(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row that sorts first by ``order`` (then by value).
 
