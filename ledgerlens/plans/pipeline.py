@@ -10,8 +10,8 @@ build before the next layer, so later layers keep their previous content.
 from __future__ import annotations
 
 import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.plans import history, marts, quality
 from ledgerlens.plans.facts import duplicate_transaction_copies
@@ -47,11 +47,8 @@ def _gate(report: DataFrame, root: str, layer: str, rid: int) -> None:
     quality.enforce(written)
 
 
-def _layer_items(wh: Warehouse, layer: str, relations: set[str]) -> DataFrame:
-    in_layer = F.col("relation").isin(*relations)
-    if layer == "staging":
-        in_layer = in_layer | (F.col("check_name") == "check_no_future_dates")
-    return quality.quality_report(wh).where(in_layer)
+def _layer_items(wh: Warehouse, relations: set[str]) -> DataFrame:
+    return quality.quality_report(wh, relations=relations)
 
 
 def daily_customer_build(
@@ -77,7 +74,7 @@ def daily_customer_build(
     for name in STAGING:
         wh.use(name, publish_table(getattr(wh, name), f"{root}/staging/{name}"))
     publish_table(customer_feed_rejects(bronze[feeds.CUSTOMER_FEED]), f"{root}/quarantine/customer_feed_rejects")
-    _gate(_layer_items(wh, "staging", set(STAGING)), root, "staging", rid)
+    _gate(_layer_items(wh, set(STAGING)), root, "staging", rid)
 
     # histories: one run per extract, persisted between builds
     cust_store = history.customer_store(spark, f"{root}/history/customer")
@@ -100,7 +97,7 @@ def daily_customer_build(
         duplicate_transaction_copies(wh.stg_transactions_with_arrival, wh.distinct_transactions),
         f"{root}/quarantine/transaction_copies",
     )
-    _gate(_layer_items(wh, "silver", set(SILVER)), root, "silver", rid)
+    _gate(_layer_items(wh, set(SILVER)), root, "silver", rid)
 
     # gold
     profile = publish_table(marts.customer_profiles(wh, active_only=True), f"{root}/gold/customer_360")

@@ -157,7 +157,7 @@ FUTURE_DATES = {"stage_transaction_history": "transaction_date", "stage_crm_inte
 FUTURE_RELATION = "stage_transaction_history, stage_crm_interactions"
 
 
-def _row_level_items(wh, as_of: dt.date) -> list[DataFrame]:
+def _row_level_items(wh, as_of: dt.date, wanted) -> list[DataFrame]:
     """Not-null, accepted-value, mobile-format and future-date items, fused
     into one conditional aggregate (one scan) per relation."""
     conditions: dict[str, list[tuple[str, str, object]]] = {}
@@ -171,8 +171,12 @@ def _row_level_items(wh, as_of: dt.date) -> list[DataFrame]:
     conditions["stage_customer"].append(
         ("check_mobile_format", "mobile", F.col("mobile").isNotNull() & ~F.col("mobile").startswith("0"))
     )
-    for rel, c in FUTURE_DATES.items():
-        conditions[rel].append(("check_no_future_dates", "", F.col(c) > date_lit(as_of)))
+    if all(wanted(rel) for rel in FUTURE_DATES):
+        for rel, c in FUTURE_DATES.items():
+            conditions[rel].append(("check_no_future_dates", "", F.col(c) > date_lit(as_of)))
+    conditions = {rel: conds for rel, conds in conditions.items() if wanted(rel)}
+    if not conditions:
+        return []
 
     items = []
     for rel, conds in conditions.items():
@@ -204,31 +208,42 @@ def _row_level_items(wh, as_of: dt.date) -> list[DataFrame]:
     ]
 
 
-def quality_report(wh, as_of: dt.date | None = None) -> DataFrame:
+def quality_report(wh, as_of: dt.date | None = None, relations: set[str] | None = None) -> DataFrame:
     """One row per check item with its violation count, pass flag and whether
     a failure blocks the next layer.
 
     Row-level items share one scan per relation; key uniqueness,
     relationships and shared product ids each need their own aggregation.
+    ``relations`` restricts the report to items on those relations (a layer
+    of the build), so relations of later layers are not even built.
     """
     as_of = as_of or wh.period.as_of
-    items: list[DataFrame] = _row_level_items(wh, as_of)
+
+    def wanted(rel: str) -> bool:
+        return relations is None or rel in relations
+
+    items: list[DataFrame] = _row_level_items(wh, as_of, wanted)
     for rel, key in UNIQUE_KEYS.items():
+        if not wanted(rel):
+            continue
         dup = checks.duplicate_keys(relation(wh, rel), rel, key)
         v = dup.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("violations"))
         items.append(_item("check_unique_keys", rel, "", v, rel in BLOCKING_UNIQUE))
     for child, col, parent, field in RELATIONSHIPS:
+        if not wanted(child):
+            continue
         bad = checks.orphans(relation(wh, child), child, col, relation(wh, parent), field, parent in FIXED_SIZE)
         v = bad.agg(F.coalesce(F.sum("child_rows"), F.lit(0)).alias("violations"))
         items.append(_item("check_fact_relationships", child, col, v))
-    items.append(
-        _item(
-            "check_shared_product_ids",
-            "dim_product",
-            "product_id",
-            check_shared_product_ids(wh).agg(F.count(F.lit(1)).alias("violations")),
+    if wanted("dim_product"):
+        items.append(
+            _item(
+                "check_shared_product_ids",
+                "dim_product",
+                "product_id",
+                check_shared_product_ids(wh).agg(F.count(F.lit(1)).alias("violations")),
+            )
         )
-    )
     report = _union(items)
     return report.select(
         "check_name",

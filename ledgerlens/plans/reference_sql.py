@@ -21,10 +21,16 @@ def names() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and p.name != "model.sql")
 
 
-def reference_sql(name: str) -> str:
-    """Complete DuckDB query for job ``name``."""
+def with_model(query: str) -> str:
+    """Prefix a SELECT (or a WITH list) over the model relations with the
+    model's common table expressions."""
     model = _read("model").rstrip()
-    query = _read(name).strip()
+    query = query.strip()
     if query.upper().startswith("WITH"):
         return f"{model},\n{query[4:].lstrip()}"
     return f"{model}\n{query}"
+
+
+def reference_sql(name: str) -> str:
+    """Complete DuckDB query for job ``name``."""
+    return with_model(_read(name))

@@ -51,3 +51,12 @@ def test_profile_report(spark, small_dir):
     doubled = profile.unionByName(profile)
     with pytest.raises(quality.QualityGateFailed):
         quality.enforce(quality.profile_report(doubled))
+
+
+def test_report_restricted_to_a_layer(spark, small_dir):
+    staging = {"stage_customer", "stage_crm_interactions", "stage_product_enrollments", "stage_transaction_history"}
+    rows = quality.quality_report(Warehouse(spark, small_dir), relations=staging).collect()
+    names = {(r.check_name, r.relation) for r in rows}
+    assert ("check_no_future_dates", "stage_transaction_history, stage_crm_interactions") in names
+    assert all(r.relation in staging or r.check_name == "check_no_future_dates" for r in rows)
+    assert len(rows) == 14 + 4 + 2 + 1 + 1
