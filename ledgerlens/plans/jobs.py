@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import facts, history, marts, pipeline, quality, rejects, reports, scoring
 from ledgerlens.plans.warehouse import Warehouse
@@ -226,11 +227,16 @@ def fact_transactions_with_versions(spark: SparkSession, feed_dir: str) -> DataF
 
 
 def customer_360_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Profile at the end of November against the end of December 2024."""
-    wh = Warehouse(spark, feed_dir)
-    earlier = marts.customer_profiles(wh, as_of=dt.date(2024, 11, 30))
-    later = marts.customer_profiles(wh, as_of=dt.date(2024, 12, 31))
-    return marts.profile_changes(earlier, later)
+    """Profile at the end of November against the end of December 2024.
+
+    Both profiles' activity figures come from one pass over the facts (the
+    backfill operator), not from two full profile builds.
+    """
+    earlier_day, later_day = dt.date(2024, 11, 30), dt.date(2024, 12, 31)
+    both = marts.activity_backfill(Warehouse(spark, feed_dir), [earlier_day, later_day])
+    on = both.where(F.col("as_of_date") == F.lit(str(earlier_day)).cast("date"))
+    later = both.where(F.col("as_of_date") == F.lit(str(later_day)).cast("date"))
+    return marts.profile_changes(on, later)
 
 
 def customer_360_monthly_backfill(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -118,3 +118,13 @@ def test_profile(wh):
         False, 5.0, 1, "credit card",
     )
     assert (c4.is_active90, c4.products_held_count, c4.product_types_held) == (False, 0, None)
+
+
+def test_profile_changes_one_pass_equals_two_profiles(spark, small_dir):
+    from ledgerlens.plans import jobs
+
+    wh = Warehouse(spark, small_dir)
+    two = marts.profile_changes(
+        marts.customer_profiles(wh, as_of=dt.date(2024, 11, 30)), marts.customer_profiles(wh, as_of=dt.date(2024, 12, 31))
+    )
+    assert sorted(map(tuple, jobs.customer_360_changes(spark, small_dir).collect())) == sorted(map(tuple, two.collect()))
