@@ -74,13 +74,14 @@ def duplicate_transaction_copies(stg_with_arrival: DataFrame, distinct_txns: Dat
     """
     cols = [c for c in stg_with_arrival.columns]
     variants = stg_with_arrival.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    chosen = distinct_txns.select(
-        "transaction_pk", F.col("landed_at").alias("_k_landed"), F.col("source_file").alias("_k_file")
-    )
+    kept = [c for c in distinct_txns.columns if c != "transaction_pk"]
+    chosen = distinct_txns.select("transaction_pk", *[F.col(c).alias(f"_k_{c}") for c in kept])
     joined = variants.join(chosen, "transaction_pk", "left")
-    is_first = F.col("landed_at").eqNullSafe(F.col("_k_landed")) & F.col("source_file").eqNullSafe(
-        F.col("_k_file")
-    )
+    # the chosen copy is recognised by every column, since copies can tie on
+    # arrival time and file and still differ
+    is_first = F.lit(True)
+    for c in kept:
+        is_first = is_first & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
     copies = F.col("_n") - F.when(is_first, 1).otherwise(0)
     return joined.withColumn("copies", copies).where(F.col("copies") > 0).select(*cols, "copies")
 

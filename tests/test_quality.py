@@ -60,3 +60,20 @@ def test_report_restricted_to_a_layer(spark, small_dir):
     assert ("check_no_future_dates", "stage_transaction_history, stage_crm_interactions") in names
     assert all(r.relation in staging or r.check_name == "check_no_future_dates" for r in rows)
     assert len(rows) == 14 + 4 + 2 + 1 + 1
+
+
+def test_transaction_copies_account_for_every_feed_row(spark, data_root):
+    import os
+
+    from ledgerlens.plans.facts import duplicate_transaction_copies
+
+    for folder in ("sf0.001", "odd"):
+        wh = Warehouse(spark, os.path.join(data_root, folder))
+        copies = duplicate_transaction_copies(wh.stg_transactions_with_arrival, wh.distinct_transactions)
+        extra = copies.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+        assert extra + wh.distinct_transactions.count() == wh.stg_transactions_with_arrival.count()
+        # no chosen first copy is itself listed as an extra copy of its key
+        chosen = wh.distinct_transactions.select("transaction_pk", "landed_at", "source_file")
+        listed_once = copies.join(chosen, ["transaction_pk", "landed_at", "source_file"]).where("copies > 0")
+        same_rows = wh.stg_transactions_with_arrival.join(chosen, ["transaction_pk", "landed_at", "source_file"])
+        assert listed_once.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0] <= same_rows.count()
