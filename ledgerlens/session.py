@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings every job relies on: adaptive execution coalesces small
 # shuffle partitions, turns joins against small (measured, not guessed) sides
@@ -45,3 +45,14 @@ def storage_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the storage root for one job run."""
     return f"{storage_root(spark)}/ledgerlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to shared storage once and read it back.
+
+    The plan behind it is cut, so later steps neither repeat it nor depend on
+    the executors that ran it.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
