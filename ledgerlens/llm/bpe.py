@@ -10,6 +10,7 @@ ids of those it has met.
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import json
 import os
@@ -80,20 +81,20 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text as packed little-endian 32-bit integers."""
         split = [self.words_of(text or "") for text in texts]
-        known = self._with(self.words, set().union(*split), self._encode_words)
-        get = known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
-
-    def _with(self, known: dict[str, bytes], wanted: set[str], find: Callable[[list[str]], dict[str, bytes]]) -> dict[str, bytes]:
-        """The dictionary completed by what is wanted; what no longer fits is only lent."""
-        missing = wanted.difference(known)
-        if not missing:
-            return known
-        found = find(list(missing))
-        if len(known) + len(found) > self.remembered:
-            return _Both(found, known)
-        known.update(found)
-        return known
+        with self._holding(self.words, set().union(*split), self._encode_words):
+            get = self.words.__getitem__
+            return [b"".join(map(get, words)) for words in split]
+
+    @contextlib.contextmanager
+    def _holding(self, known: dict[str, bytes], wanted: set[str], find: Callable[[list[str]], dict[str, bytes]]) -> Iterator[None]:
+        """The dictionary completed by what is wanted; what exceeds its size leaves it afterwards."""
+        missing = list(wanted.difference(known))
+        if missing:
+            known.update(find(missing))
+        yield
+        if len(known) > self.remembered:
+            for word in missing:
+                del known[word]
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Normalize and cut all words at once, then put the ids of their pieces together."""
@@ -106,8 +107,8 @@ class Encoder:
             # Lower-casing goes letter by letter, without the special final sigma.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         pieces = self.pieces.findall(text.lower())
-        known = self._with(self.tokens, set(pieces), self._encode_tokens)
-        ids = b"".join(map(known.__getitem__, pieces))
+        with self._holding(self.tokens, set(pieces), self._encode_tokens):
+            ids = b"".join(map(self.tokens.__getitem__, pieces))
         breaks = 4 * np.flatnonzero(np.frombuffer(ids, dtype="<i4") == WORD_BREAK)
         starts, ends = [0, *(breaks + 4).tolist()], [*breaks.tolist(), len(ids)]
         return {w: ids[a:b] for w, a, b in zip(words, starts, ends, strict=True)} if words else {}
@@ -138,17 +139,6 @@ class Encoder:
         return {tokens[i]: heads[i] + ids if i in heads else ids for i, ids in ends}
 
 
-class _Both(dict):
-    """Looks a word up in one dictionary, then in another."""
-
-    def __init__(self, first: dict, second: dict):
-        super().__init__(first)
-        self.second = second
-
-    def __missing__(self, key):
-        return self.second[key]
-
-
 def _merged(model, names: Sequence, fragments: list[str], at_once: int = 4096) -> Iterator[tuple[Any, bytes]]:
     """The packed ids of each fragment under its name; many go through the model as one text."""
     for first in range(0, len(fragments), at_once):
