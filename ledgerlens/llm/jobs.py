@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, packing, topk, warc
-from ledgerlens.session import fresh_dir, tune
+from ledgerlens.llm import bpe, language, neardup, packing, quality, topk, warc
+from ledgerlens.session import fresh_dir, stored, tune
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    # Texts are long: fewer rows per batch keep the Python workers small.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return tune(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -24,6 +26,11 @@ def _page(record: str) -> Column:
     return F.nullif(F.replace(F.col(record), F.lit("urn:page:")), F.lit("")).cast("long").alias(record)
 
 
+def _remainder(key: str, divisor: int) -> Column:
+    """A fixed, even division of keys into classes; a null key falls into class 0."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % divisor, F.lit(0))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, read the archives back and list what each record holds."""
     path = fresh_dir(spark, "archives")
@@ -55,6 +62,25 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return topk.search(vectors.withColumn("asks", F.col("vec_id") % 20 == 0), "asks", k=20)
 
 
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose sets of three-word shingles are at least 85 per cent alike."""
+    return neardup.near_duplicates(_table(spark, folder, "documents"), size=3, percent=85)
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language from a model that two thirds of them teach."""
+    documents = _table(spark, folder, "documents").withColumn("held_out", _remainder("doc_id", 3) == 1)
+    model = language.fit(documents.where("not held_out"))
+    return language.predict(documents, model, keep=["doc_id", "held_out"])
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality figures and verdict of every document."""
+    documents = _table(spark, folder, "documents").select("doc_id", "lang", "text")
+    figures = stored(quality.measured(documents).drop("text"), "quality")
+    return quality.judged(figures, quality.references(figures)).drop("lang", "kinds", "common")
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
     pieces = packing.pack(_table(spark, folder, "documents"), _tokenizer(), length=4096, end_id=2)
