@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, language, neardup, packing, quality, topk, warc
+from ledgerlens.llm import bpe, language, linededup, neardup, packing, quality, topk, warc
 from ledgerlens.session import fresh_dir, stored, tune
 
 
@@ -81,6 +81,11 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judged(figures, quality.references(figures)).drop("lang", "kinds", "common")
 
 
+def clean_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that resemble an earlier one."""
+    return linededup.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
     pieces = packing.pack(_table(spark, folder, "documents"), _tokenizer(), length=4096, end_id=2)
