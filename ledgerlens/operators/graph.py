@@ -1,10 +1,4 @@
-"""Connected components over an edge list, by iterated min-label propagation.
-
-Each round joins the edges with the current labels and keeps, per node, the
-smallest label it can see; rounds stop when no label changes.  Every round's
-labels are written to shared storage, so the plan does not grow with the
-number of rounds and a lost executor recomputes one round, not all of them.
-"""
+"""Connected components over an edge list, in a logarithmic number of rounds."""
 
 from __future__ import annotations
 
@@ -28,43 +22,47 @@ def star_edges(members: DataFrame, node: str, value: str) -> DataFrame:
     )
 
 
-def connected_components(
-    nodes: DataFrame,
-    edges: DataFrame,
-    work_dir: str,
-    node: str = "id",
-    max_rounds: int = 100,
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str, node: str = "id") -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``
-    (undirected).  Each round offers every node's label to its neighbours and
-    keeps the smallest, flagging nodes whose label dropped; the round's
-    labels are written once as a table under ``work_dir`` (shared storage),
-    which cuts the lineage and lets the next round and the convergence test
-    read them instead of recomputing.  Returns (node, component).
+    (undirected).  Each round makes every node point its larger neighbours, and
+    then itself and its smaller ones, to the smallest node they know.  Distances
+    shrink by a constant factor, so the rounds grow with the logarithm of the
+    longest chain; they go on until no edge changes.  A round's edges are written
+    once under ``work_dir`` (shared storage), which cuts the lineage.  Nodes
+    without edges take no part in the rounds.  Returns (node, component).
     """
     spark = nodes.sparkSession
-    work_dir = work_dir.rstrip("/")
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both.distinct().write.mode("overwrite").parquet(f"{work_dir}/edges")
-    both = spark.read.parquet(f"{work_dir}/edges")
-    start = nodes.select(F.col(node).alias("_n")).distinct().withColumn("_label", F.col("_n"))
-    start.write.mode("overwrite").parquet(f"{work_dir}/round=0")
-    labels = spark.read.parquet(f"{work_dir}/round=0")
-    for i in range(1, max_rounds + 1):
-        offered = both.join(labels, both.src == labels._n).select(
-            F.col("dst").alias("_n"), F.col("_label"), F.lit(False).alias("_own")
-        )
-        current = labels.select("_n", "_label", F.lit(True).alias("_own"))
-        merged = current.unionByName(offered).groupBy("_n").agg(
-            F.min("_label").alias("_label"), F.min(F.when(F.col("_own"), F.col("_label"))).alias("_old")
-        )
-        path = f"{work_dir}/round={i}"
-        merged.withColumn("_changed", F.col("_label") < F.col("_old")).write.mode("overwrite").parquet(path)
-        labels = spark.read.parquet(path)
-        if labels.where("_changed").limit(1).count() == 0:
+    smaller, larger = F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")
+    links = edges.where(F.col("src") != F.col("dst")).select(smaller, larger).distinct()
+    before, turn = None, 0
+    while True:
+        path = f"{work_dir.rstrip('/')}/round={turn}"
+        links.write.parquet(path)
+        links = spark.read.parquet(path)
+        # Equal sums of hashes mean equal sets of edges.
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select(F.col("_n").alias(node), F.col("_label").alias("component"))
+        before, turn = state, turn + 1
+        links = _to_smallest_of_lower(_to_smallest_of_all(links))
+    labels = links.select(F.col("high").alias(node), F.col("low").alias("component"))
+    return nodes.select(node).distinct().join(labels, node, "left").select(node, F.coalesce("component", node).alias("component"))
+
+
+def _to_smallest_of_all(links: DataFrame) -> DataFrame:
+    """Point each node's larger neighbours to the smallest node among it and all its neighbours."""
+    both = links.select(F.col("low").alias("at"), F.col("high").alias("other")).unionByName(
+        links.select(F.col("high").alias("at"), F.col("low").alias("other"))
+    )
+    least = both.groupBy("at").agg(F.min(F.least("at", "other")).alias("least"))
+    return links.join(least, F.col("low") == F.col("at")).select(F.col("least").alias("low"), "high").distinct()
+
+
+def _to_smallest_of_lower(links: DataFrame) -> DataFrame:
+    """Point each node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy(F.col("high").alias("at")).agg(F.min("low").alias("least"))
+    moved = links.join(least, F.col("high") == F.col("at")).select(F.col("least").alias("low"), F.col("low").alias("high"))
+    own = least.select(F.col("least").alias("low"), F.col("at").alias("high"))
+    return moved.where(F.col("low") != F.col("high")).unionByName(own).distinct()

@@ -88,3 +88,18 @@ def test_connected_components_against_brute_force(spark):
                 parent[max(ra, rb)] = min(ra, rb)
     expected = {i: min(j for j in parent if find(j) == find(i)) for i in parent}
     assert got == expected
+
+
+def test_long_chain_is_one_component_in_few_rounds(spark):
+    import os
+    import tempfile
+
+    from ledgerlens.operators.graph import connected_components
+
+    size, work = 1000, tempfile.mkdtemp()
+    order = [(i * 389) % size for i in range(size)]
+    edges = spark.createDataFrame(list(zip(order, order[1:], strict=False)), "src long, dst long")
+    found = connected_components(spark.range(size + 1), edges, work).collect()
+    assert {r.component for r in found if r.id < size} == {0}
+    assert [r.component for r in found if r.id == size] == [size]
+    assert len(os.listdir(work)) <= 20
