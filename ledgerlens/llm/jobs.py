@@ -7,17 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, language, linededup, neardup, packing, quality, topk, warc
+from ledgerlens.llm import bpe, language, linededup, neardup, packing, pagetext, quality, scoring, topk, warc
 from ledgerlens.session import fresh_dir, stored, tune
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the folder's tables."""
     # Texts are long: fewer rows per batch keep the Python workers small.
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return tune(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer() -> str:
+def tokenizer_path() -> str:
+    """The vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
@@ -34,7 +36,7 @@ def _remainder(key: str, divisor: int) -> Column:
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, read the archives back and list what each record holds."""
     path = fresh_dir(spark, "archives")
-    warc.write_archives(_table(spark, folder, "pages"), path)
+    warc.write_archives(table(spark, folder, "pages"), path)
     return warc.read_archives(spark, path, payloads=False).select(
         _page("record_id").alias("page_id"),
         "payload_bytes",
@@ -46,8 +48,8 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and fingerprint both forms."""
-    ids = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), _tokenizer(), keep=["doc_id"])
-    both = bpe.decode(ids, _tokenizer())
+    ids = bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), tokenizer_path(), keep=["doc_id"])
+    both = bpe.decode(ids, tokenizer_path())
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -58,35 +60,49 @@ def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding among all others."""
-    vectors = topk.quantized(_table(spark, folder, "embeddings"), "embedding", 64.0, "vector")
+    vectors = topk.quantized(table(spark, folder, "embeddings"), "embedding", 64.0, "vector")
     return topk.search(vectors.withColumn("asks", F.col("vec_id") % 20 == 0), "asks", k=20)
 
 
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page as plain text."""
+    pages = table(spark, folder, "pages")
+    found = pagetext.main_text(pages, pagetext.fit(pages), keep=["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose sets of three-word shingles are at least 85 per cent alike."""
-    return neardup.near_duplicates(_table(spark, folder, "documents"), size=3, percent=85)
+    return neardup.near_duplicates(table(spark, folder, "documents"), size=3, percent=85)
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language from a model that two thirds of them teach."""
-    documents = _table(spark, folder, "documents").withColumn("held_out", _remainder("doc_id", 3) == 1)
+    documents = table(spark, folder, "documents").withColumn("held_out", _remainder("doc_id", 3) == 1)
     model = language.fit(documents.where("not held_out"))
     return language.predict(documents, model, keep=["doc_id", "held_out"])
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The quality figures and verdict of every document."""
-    documents = _table(spark, folder, "documents").select("doc_id", "lang", "text")
+    documents = table(spark, folder, "documents").select("doc_id", "lang", "text")
     figures = stored(quality.measured(documents).drop("text"), "quality")
     return quality.judged(figures, quality.references(figures)).drop("lang", "kinds", "common")
 
 
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of every document under models that four fifths of them teach."""
+    documents = table(spark, folder, "documents").select("doc_id", "text").withColumn("learn", _remainder("doc_id", 5) != 1)
+    scored = scoring.score_texts(documents, "learn", tokenizer_path())
+    return scored.withColumn("learn", ~F.col("learn")).withColumnRenamed("learn", "held_out")
+
+
 def clean_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that resemble an earlier one."""
-    return linededup.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return linededup.remove_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
-    pieces = packing.pack(_table(spark, folder, "documents"), _tokenizer(), length=4096, end_id=2)
+    pieces = packing.pack(table(spark, folder, "documents"), tokenizer_path(), length=4096, end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

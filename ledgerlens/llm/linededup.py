@@ -72,23 +72,24 @@ def remove_repeated_lines(
     )
     lines = stored(lines, "lines")
     sets = lines.groupBy("_set").agg(F.min("at").alias("at"), F.max("_n").alias("_n"), F.any_value("_prefix").alias("_prefix"))
-    sets = stored(sets, "line-sets")
+    # After the sort, ids follow the order of the places they stand for.
+    sets = stored(sets.orderBy("at").withColumnRenamed("at", "_place").withColumn("at", F.monotonically_increasing_id()), "line-sets")
     words = sets.select("at", "_n", F.posexplode("_prefix").alias("_pos", "_word"))
 
     # First against the earliest line behind each prefix word.
     first = words.groupBy("_word").agg(F.min(F.struct("at", "_n", "_pos")).alias("_first"), F.count(F.lit(1)).alias("_size"))
     words = stored(words.join(first.where("_size > 1"), "_word").drop("_size"), "line-words")
     near = words.select("_word", "at", "_n", "_pos", F.col("_first.at").alias("by"), F.col("_first._n").alias("_m"), F.col("_first._pos").alias("_at"))
-    similar = stored(_similar(near.where(_possible(percent)), df, place, text, frequent, percent), "similar-lines")
+    similar = stored(_similar(near.where(_possible(percent)), sets, df, place, text, frequent, percent), "similar-lines")
 
     # Then, what found no match there, against all earlier lines.
     alone = words.join(similar.select("at"), "at", "left_anti").select("_word", "at", "_n", "_pos")
     others = words.select("_word", F.col("at").alias("by"), F.col("_n").alias("_m"), F.col("_pos").alias("_at"))
-    more = _similar(alone.join(others, "_word").where(_possible(percent)), df, place, text, frequent, percent)
+    more = _similar(alone.join(others, "_word").where(_possible(percent)), sets, df, place, text, frequent, percent)
 
     # A set with an earlier match goes everywhere, any other stays in its first line only.
     matched = similar.unionByName(more).distinct().withColumn("_matched", F.lit(True))
-    verdict = sets.select("_set", F.col("at").alias("_kept")).join(matched, F.col("_kept") == F.col("at"), "left").drop("at")
+    verdict = sets.select("_set", "at", F.col("_place").alias("_kept")).join(matched, "at", "left").drop("at")
     gone = lines.select("_set", "at").join(verdict, "_set").where(F.col("_matched") | (F.col("at") != F.col("_kept")))
     by_document = gone.groupBy(F.col("at._doc").alias("_doc")).agg(F.collect_set("at._line").alias("_gone"))
     out = df.select(*names, F.xxhash64(F.struct(place)).alias("_name"))
@@ -107,14 +108,14 @@ def _possible(percent: int) -> Column:
     return (F.col("by") < F.col("at")) & lengths & ((100 + percent) * most >= percent * (n + m))
 
 
-def _similar(pairs: DataFrame, df: DataFrame, place: Column, text: str, frequent: list[int], percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, df: DataFrame, place: Column, text: str, frequent: list[int], percent: int) -> DataFrame:
     """The lines ``at`` whose full sets resemble that of an earlier line ``by``."""
     pairs = stored(pairs.select("at", "by").distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("at", "by")).alias("at")).groupBy(F.col("at._doc").alias("_doc"))
-    wanted = wanted.agg(F.collect_set("at._line").alias("_lines")).select(F.xxhash64(F.struct("_doc")).alias("_name"), "_doc", "_lines")
+    wanted = pairs.select("at").distinct().union(pairs.select("by").distinct()).distinct().join(sets.select("at", "_place"), "at")
+    wanted = wanted.groupBy(F.xxhash64(F.struct("_place._doc")).alias("_name")).agg(F.collect_list(F.struct("at", "_place._line")).alias("_lines"))
     texts = df.select(F.xxhash64(F.struct(place)).alias("_name"), F.split(text, "\n").alias("_split")).join(wanted, "_name")
-    found = texts.select("_doc", "_split", F.explode("_lines").alias("_line"))
-    codes = found.select(F.struct("_doc", "_line").alias("at"), _by_rarity(_words(F.get("_split", F.col("_line"))), frequent).alias("_a"))
+    found = texts.select(F.explode(F.transform("_lines", lambda x: F.struct(x["at"], F.get("_split", x["_line"]).alias("line")))).alias("_line"))
+    codes = found.select("_line.at", _by_rarity(_words(F.col("_line.line")), frequent).alias("_a"))
     codes = stored(codes.dropDuplicates(["at"]), "line-codes")
     both = pairs.join(codes, "at").join(codes.select(F.col("at").alias("by"), F.col("_a").alias("_b")), "by")
     common = F.size(F.array_intersect("_a", "_b"))
