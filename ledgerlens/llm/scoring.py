@@ -181,6 +181,18 @@ def word_counts(df: DataFrame, text: str, at_once: int = 4_000_000) -> DataFrame
     return df.select(text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _frequent(counts: DataFrame) -> DataFrame:
+    """The words above the lowest step of frequency that leaves at most ``SHARED_WORDS`` of them."""
+    step = F.floor(8 * F.log2("n")).cast("int")
+    found, least = 0, None
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        found += row["count"]
+        if found > SHARED_WORDS:
+            break
+        least = row["step"]
+    return counts.where(F.lit(False) if least is None else step >= least)
+
+
 def score_texts(
     df: DataFrame, learn: str, tokenizer: str, key: str = "doc_id", text: str = "text", most_texts: int = 1500
 ) -> DataFrame:
@@ -198,7 +210,7 @@ def score_texts(
     texts, total, different = learned.count(), *counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total, different = total + texts, different + (texts > 0)
     least = np.log10(total + 0.5 * (different + 1))
-    common = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toPandas().sort_values("word")
+    common = _frequent(counts).toPandas().sort_values("word")
 
     spec = df.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
     some = learned.where(F.col(key).isNotNull()).select(key).orderBy(F.xxhash64(key), key).limit(most_texts).collect()
