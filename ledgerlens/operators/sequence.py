@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Most numbers that one array holds while repeated rows are spread out.
+CHUNK = 100_000
+
+
 def keep_first(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row that sorts first by ``order`` (then by value).
 
@@ -117,9 +121,11 @@ def numbered_occurrences(
         ),
     ).select(F.col(key).alias("_s_key"), F.col(bucket).alias("_s_bucket"), "_slice_start")
     joined = local.join(
-        slices, (F.col(key) == F.col("_s_key")) & F.col(bucket).eqNullSafe(F.col("_s_bucket"))
+        slices, F.col(key).eqNullSafe(F.col("_s_key")) & F.col(bucket).eqNullSafe(F.col("_s_bucket"))
     )
     start = F.col("_slice_start") + F.col("_local")
-    return joined.select(
-        key, *order, F.explode(F.sequence(start + 1, start + F.col("_n"))).alias(name)
-    )
+    # Numbers are laid out in chunks, so no array grows with the copies of a row.
+    last = start + F.col("_n")
+    chunks = joined.select(key, *order, last.alias("_last"), F.explode(F.sequence(start + 1, last, F.lit(CHUNK))).alias("_from"))
+    numbers = F.sequence("_from", F.least(F.col("_from") + CHUNK - 1, F.col("_last")))
+    return chunks.select(key, *order, F.explode(numbers).alias(name))

@@ -13,10 +13,20 @@ from ledgerlens.plans.warehouse import Warehouse
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import feeds
 from ledgerlens.sources.bronze import load_bronze
-from ledgerlens.sources.store import replace_partitions
+from ledgerlens.sources.store import name_table, publish_table, replace_partitions
+
+
+def _published(df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Write a relation as a table of its own and point its published name to it."""
+    path = fresh_dir(df.sparkSession, f"{layer}-{name}")
+    written = publish_table(df, path)
+    name_table(df.sparkSession, path, layer, name)
+    return written
 
 
 def stage_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Typed, cleaned customer rows; rows with unreadable dates also go to quarantine."""
+    customer_feed_rejects(spark, feed_dir)
     return Warehouse(spark, feed_dir).stg_customer
 
 
@@ -33,31 +43,35 @@ def stage_transaction_history(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return Warehouse(spark, feed_dir).dim_customer
+    return _published(Warehouse(spark, feed_dir).dim_customer, "silver", "dim_customer")
 
 
 def dim_product(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return Warehouse(spark, feed_dir).dim_product
+    return _published(Warehouse(spark, feed_dir).dim_product, "silver", "dim_product")
 
 
 def dim_interactions(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return Warehouse(spark, feed_dir).dim_interactions
+    return _published(Warehouse(spark, feed_dir).dim_interactions, "silver", "dim_interactions")
 
 
 def fact_transactions(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return Warehouse(spark, feed_dir).fact_transactions
+    """One row per transaction; further copies of a repeated key go to quarantine."""
+    wh = Warehouse(spark, feed_dir)
+    copies = facts.duplicate_transaction_copies(wh.stg_transactions_with_arrival, wh.distinct_transactions)
+    _published(copies, "quarantine", "transaction_copies")
+    return _published(wh.fact_transactions, "silver", "fact_transactions")
 
 
 def fact_interactions(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return Warehouse(spark, feed_dir).fact_interactions
+    return _published(Warehouse(spark, feed_dir).fact_interactions, "silver", "fact_interactions")
 
 
 def fact_product_enrollments(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return Warehouse(spark, feed_dir).fact_product_enrollments
+    return _published(Warehouse(spark, feed_dir).fact_product_enrollments, "silver", "fact_product_enrollments")
 
 
 def customer_360(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return marts.customer_profiles(Warehouse(spark, feed_dir), active_only=True)
+    return _published(marts.customer_profiles(Warehouse(spark, feed_dir), active_only=True), "gold", "customer_360")
 
 
 def customer_360_all_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -217,8 +231,8 @@ def check_shared_product_ids(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The quality report over the model built from the feeds."""
-    return quality.quality_report(Warehouse(spark, feed_dir))
+    """Write the quality report over the model built from the feeds; builds stop on it by ``quality.enforce``."""
+    return _published(quality.quality_report(Warehouse(spark, feed_dir)), "quality", "report")
 
 
 def fact_transactions_with_versions(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -272,7 +286,9 @@ def load_bronze_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def customer_feed_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return rejects.customer_feed_rejects(feeds.read_feed(spark, feed_dir, feeds.CUSTOMER_FEED))
+    """Customer rows with unreadable dates, written to quarantine."""
+    found = rejects.customer_feed_rejects(feeds.read_feed(spark, feed_dir, feeds.CUSTOMER_FEED))
+    return _published(found, "quarantine", "customer_feed_rejects")
 
 
 def daily_customer_build(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import key_of, key_to_date, ts_lit, window_bounds
-from ledgerlens.functions.aggregates import any_positive, conditional_sum, distinct_list, nonzero
+from ledgerlens.functions.aggregates import any_positive, nonzero
 from ledgerlens.functions.money import cents, rounded
 from ledgerlens.functions.text import trimmed_lower
 from ledgerlens.operators.history import current_versions
@@ -94,19 +94,27 @@ def lifetime_value(fact_transactions: DataFrame, scale: int = 0) -> DataFrame:
 def holdings(fact_product_enrollments: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Per customer: current products held, distinct types, credit card limit.
 
-    Joins on ``product_id`` alone, so a product id with two current versions
-    counts twice.  The collected type set per customer is bounded by the type
-    vocabulary, whatever the number of products.
+    Matches on ``product_id`` alone, so a product id with two current versions
+    counts twice.  Both sides are counted per product id before they are joined:
+    an id that many enrollments share costs a row per holder, not one per pair.
+    The collected type set is bounded by the type vocabulary.
     """
     current = current_versions(dim_product).select(
         "product_id", trimmed_lower("product_type").alias("_type")
     )
-    joined = fact_product_enrollments.where(F.col("customer_id").isNotNull()).join(current, "product_id")
-    is_card = F.col("_type") == "credit card"
-    return joined.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("products_held_count"),
-        distinct_list("_type").alias("product_types_held"),
-        conditional_sum("credit_limit", is_card).cast("decimal(28,2)").alias("total_credit_limit_current"),
+    versions = current.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_versions"),
+        F.count_if(F.col("_type") == "credit card").alias("_cards"),
+        F.collect_set("_type").alias("_types"),
+    )
+    held = fact_product_enrollments.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "product_id").agg(
+        F.count(F.lit(1)).alias("_held"), F.sum(F.coalesce("credit_limit", F.lit(0))).cast("decimal(28,2)").alias("_limit")
+    )
+    types = F.array_sort(F.array_distinct(F.flatten(F.collect_set("_types"))))
+    return held.join(versions, "product_id").groupBy("customer_id").agg(
+        F.sum(F.col("_held") * F.col("_versions")).alias("products_held_count"),
+        F.concat_ws(", ", types).alias("product_types_held"),
+        F.sum(F.col("_limit") * F.col("_cards").cast("decimal(9,0)")).cast("decimal(28,2)").alias("total_credit_limit_current"),
     )
 
 

@@ -1,15 +1,17 @@
 """The scheduled end-to-end build.
 
-Layers are built in lineage order, each written to its own namespace (a
-folder under ``root``) and fully replaced, except the histories, which
-persist between builds and advance one run per extract.  After each layer the
-quality report for that layer is written; a failed blocking item stops the
-build before the next layer, so later layers keep their previous content.
+Layers are built in lineage order into a folder of the build's own, except the
+histories, which persist between builds and advance one run per extract.  After
+each layer its quality report is written; a failed blocking item stops the build.
+Only when every layer has passed are the published names (``silver.dim_customer``
+and so on) pointed to the new tables, so a failed or stopped build leaves the
+earlier ones as they were.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,7 @@ from ledgerlens.plans.warehouse import Period, Warehouse, extract_runs
 from ledgerlens.session import tune
 from ledgerlens.sources import feeds
 from ledgerlens.sources.bronze import load_bronze
-from ledgerlens.sources.store import publish_table, run_id
+from ledgerlens.sources.store import name_table, publish_table, run_id
 
 STAGING = ("stage_customer", "stage_crm_interactions", "stage_product_enrollments", "stage_transaction_history")
 SILVER = (
@@ -34,6 +36,8 @@ SILVER = (
     "fact_interactions",
 )
 
+QUARANTINE = ("customer_feed_rejects", "customer_history_conflicts", "enrollment_history_conflicts", "transaction_copies")
+
 DATE_CLUSTERED = {
     "fact_transactions": "transaction_date_pk",
     "fact_interactions": "interaction_date_pk",
@@ -64,16 +68,18 @@ def daily_customer_build(
     tune(spark)
     root = root.rstrip("/")
     rid = run_id(run_ts)
+    # This build's own folder: published names keep their tables until all checks have passed.
+    build = f"{root}/builds/{rid}-{uuid.uuid4().hex[:12]}"
 
     # bronze
-    load_bronze(spark, feed_dir, f"{root}/bronze").collect()
-    bronze = {n: spark.read.schema(feeds.SCHEMAS[n]).parquet(f"{root}/bronze/{n}") for n in feeds.FEED_NAMES}
+    publish_table(load_bronze(spark, feed_dir, f"{build}/bronze"), f"{root}/quality/run={rid}/layer=bronze")
+    bronze = {n: spark.read.schema(feeds.SCHEMAS[n]).parquet(f"{build}/bronze/{n}") for n in feeds.FEED_NAMES}
     wh = Warehouse(spark, period=period, raw=bronze)
 
     # staging (+ quarantine of rejected rows)
     for name in STAGING:
-        wh.use(name, publish_table(getattr(wh, name), f"{root}/staging/{name}"))
-    publish_table(customer_feed_rejects(bronze[feeds.CUSTOMER_FEED]), f"{root}/quarantine/customer_feed_rejects")
+        wh.use(name, publish_table(getattr(wh, name), f"{build}/staging/{name}"))
+    publish_table(customer_feed_rejects(bronze[feeds.CUSTOMER_FEED]), f"{build}/quarantine/customer_feed_rejects")
     _gate(_layer_items(wh, set(STAGING)), root, "staging", rid)
 
     # histories: one run per extract, persisted between builds
@@ -81,8 +87,8 @@ def daily_customer_build(
     enr_store = history.enrollment_store(spark, f"{root}/history/enrollment")
     history.apply_customer_extracts(cust_store, bronze[feeds.CUSTOMER_FEED], extract_runs(bronze[feeds.CUSTOMER_FEED]))
     history.apply_enrollment_extracts(enr_store, bronze[feeds.ENROLLMENT_FEED], extract_runs(bronze[feeds.ENROLLMENT_FEED]))
-    publish_table(cust_store.quarantine(), f"{root}/quarantine/customer_history_conflicts")
-    publish_table(enr_store.quarantine(), f"{root}/quarantine/enrollment_history_conflicts")
+    publish_table(cust_store.quarantine(), f"{build}/quarantine/customer_history_conflicts")
+    publish_table(enr_store.quarantine(), f"{build}/quarantine/enrollment_history_conflicts")
     wh.use("customer_history", cust_store.read())
     wh.use("enrollment_history", enr_store.read())
 
@@ -90,16 +96,21 @@ def daily_customer_build(
     for name in SILVER:
         layout = DATE_CLUSTERED.get(name)
         wh.use(
-            name, publish_table(getattr(wh, name), f"{root}/silver/{name}", cluster_by=[layout] if layout else None)
+            name, publish_table(getattr(wh, name), f"{build}/silver/{name}", cluster_by=[layout] if layout else None)
         )
     wh.use("interaction_events", wh.fact_interactions)
     publish_table(
         duplicate_transaction_copies(wh.stg_transactions_with_arrival, wh.distinct_transactions),
-        f"{root}/quarantine/transaction_copies",
+        f"{build}/quarantine/transaction_copies",
     )
     _gate(_layer_items(wh, set(SILVER)), root, "silver", rid)
 
     # gold
-    profile = publish_table(marts.customer_profiles(wh, active_only=True), f"{root}/gold/customer_360")
+    profile = publish_table(marts.customer_profiles(wh, active_only=True), f"{build}/gold/customer_360")
     _gate(quality.profile_report(profile), root, "gold", rid)
+
+    published = {"bronze": feeds.FEED_NAMES, "staging": STAGING, "silver": SILVER, "quarantine": QUARANTINE, "gold": ("customer_360",)}
+    for layer, names in published.items():
+        for name in names:
+            name_table(spark, f"{build}/{layer}/{name}", layer, name)
     return profile

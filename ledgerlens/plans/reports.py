@@ -111,7 +111,7 @@ def weekday_activity(wh) -> DataFrame:
 def interaction_type_monthly(wh) -> DataFrame:
     """CRM contacts and customers reached per month and normalized channel."""
     return (
-        wh.stg_crm_interactions.groupBy(
+        wh.raw(feeds.INTERACTION_FEED).groupBy(
             F.trunc("interaction_date", "MM").alias("month_start"), _channel().alias("channel")
         )
         .agg(F.count(F.lit(1)).alias("interactions"), F.count_distinct("customer_id").alias("customers"))
@@ -139,9 +139,11 @@ def value_by_product_type(wh) -> DataFrame:
     per_account = wh.fact_transactions.groupBy("product_id", "customer_id").agg(
         F.count(F.lit(1)).alias("_n"), cent_sum("transaction_amount").alias("_s")
     )
-    current = current_versions(wh.dim_product).select("product_id", trimmed_lower("product_type").alias("_type"))
+    current = current_versions(wh.dim_product).select(
+        "product_id", trimmed_lower("product_type").alias("_type"), F.lit(True).alias("_current")
+    )
     joined = per_account.join(current, "product_id", "left")
-    ptype = F.when(F.col("product_id").isNull() | F.col("_type").isNull(), F.lit("no current product")).otherwise(
+    ptype = F.when(F.col("_current").isNull(), F.lit("no current product")).otherwise(
         F.col("_type")
     )
     return joined.groupBy(ptype.alias("product_type")).agg(

@@ -28,6 +28,7 @@ FEATURES = (
     "txn_amount_90d_log",
     "interactions_90d",
     "days_since_activity",
+    "never_active",
     "lifetime_log",
     "products_held_count",
     "tenure_days",
@@ -66,9 +67,8 @@ def customer_features(wh, at: dt.date, days: int = 90) -> DataFrame:
         F.coalesce("txn_count_90d", F.lit(0)).cast("double").alias("txn_count_90d"),
         _signed_log(F.coalesce(F.col("_window_sum").cast("double"), F.lit(0.0))).alias("txn_amount_90d_log"),
         F.coalesce("interactions_90d", F.lit(0)).cast("double").alias("interactions_90d"),
-        F.least(F.coalesce(F.datediff(at_col, key_to_date("_last")), F.lit(3650)), F.lit(3650))
-        .cast("double")
-        .alias("days_since_activity"),
+        F.coalesce(F.datediff(at_col, key_to_date("_last")), F.lit(0)).cast("double").alias("days_since_activity"),
+        F.col("_last").isNull().cast("double").alias("never_active"),
         _signed_log(F.coalesce(F.col("_lifetime_sum").cast("double"), F.lit(0.0))).alias("lifetime_log"),
         F.coalesce("products_held_count", F.lit(0)).cast("double").alias("products_held_count"),
         F.greatest(F.coalesce(F.datediff(at_col, "signup_date"), F.lit(0)), F.lit(0)).cast("double").alias("tenure_days"),

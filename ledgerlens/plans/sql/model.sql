@@ -102,19 +102,15 @@ dim_time AS (
     FROM range(0, 86400) AS t(s)
 ),
 fact_transactions AS (
-    SELECT
-        t.transaction_pk,
-        d.date_pk AS transaction_date_pk,
-        tm.time_pk AS transaction_time_pk,
-        t.transaction_id,
-        t.customer_id,
-        t.product_id,
-        t.transaction_amount,
-        t.closing_balance,
-        date_trunc('second', t.transaction_ts) AS transaction_ts
-    FROM distinct_transactions t
-    LEFT JOIN dim_date d ON d.date = t.transaction_date
-    LEFT JOIN dim_time tm ON tm.time_label = t.transaction_time
+    -- Keys follow from the value itself; dates outside the calendar have none.
+    SELECT transaction_pk,
+        CASE WHEN transaction_date >= DATE '2010-01-01' AND transaction_date < DATE '2099-12-31'
+             THEN CAST(strftime(transaction_date, '%Y%m%d') AS BIGINT) END AS transaction_date_pk,
+        md5(CAST(epoch(date_trunc('second', transaction_ts))::BIGINT
+                 - epoch(date_trunc('day', transaction_ts))::BIGINT AS VARCHAR)) AS transaction_time_pk,
+        transaction_id, customer_id, product_id, transaction_amount, closing_balance,
+        date_trunc('second', transaction_ts) AS transaction_ts
+    FROM distinct_transactions
 ),
 fact_interactions AS (
     SELECT
@@ -229,19 +225,22 @@ dim_product AS (
     FROM enrollment_history
 ),
 fact_product_enrollments AS (
-    SELECT
-        d.date_pk AS enrollment_date_pk,
-        p.enrollment_pk AS product_enrollment_pk,
-        i.product_id,
-        i.customer_id,
-        CAST(i.credit_limit AS DECIMAL(18, 2)) AS credit_limit
-    FROM (SELECT DISTINCT * FROM stage_product_enrollments
-          WHERE extract_date = (SELECT max(extract_date) FROM stage_product_enrollments)) i
-    LEFT JOIN dim_date d ON d.date = i.enrollment_date
-    LEFT JOIN dim_product p
-      ON p.product_id = i.product_id
-     AND CAST(i.enrollment_date AS TIMESTAMP) >= p.valid_from
-     AND (p.valid_to IS NULL OR CAST(i.enrollment_date AS TIMESTAMP) < p.valid_to)
+    -- Every version of the product that was valid at midnight of the enrollment date.
+    WITH newest AS (
+        SELECT DISTINCT ON (enrollment_pk, product_id, customer_id, product_type, enrollment_date, credit_limit) *
+        FROM stage_product_enrollments
+        WHERE extract_date IN (SELECT max(extract_date) FROM stage_product_enrollments)
+    ), dated AS (
+        SELECT *, CASE WHEN enrollment_date >= DATE '2010-01-01' AND enrollment_date < DATE '2099-12-31'
+                       THEN CAST(strftime(enrollment_date, '%Y%m%d') AS BIGINT) END AS date_key,
+            (SELECT list(h.enrollment_pk) FROM enrollment_history h
+             WHERE h.product_id = n.product_id AND h.valid_from <= n.enrollment_date
+               AND coalesce(h.valid_to > n.enrollment_date, true)) AS versions
+        FROM newest n
+    )
+    SELECT date_key AS enrollment_date_pk, unnest(coalesce(versions, [NULL])) AS product_enrollment_pk,
+        product_id, customer_id, CAST(credit_limit AS DECIMAL(18, 2)) AS credit_limit
+    FROM dated
 ),
 -- Customer profile figures for the window 2024-10-03 .. 2024-12-31.
 tx_window AS (
@@ -260,16 +259,18 @@ intr_window AS (
     GROUP BY f.customer_id
 ),
 holdings AS (
-    SELECT fpe.customer_id,
-        count(*) AS products_held_count,
-        array_to_string(list_sort(list_distinct(list(lower(trim(dp.product_type, ' '))))), ', ') AS product_types_held,
-        CAST(coalesce(sum(CASE WHEN lower(trim(dp.product_type, ' ')) = 'credit card'
-                               THEN coalesce(fpe.credit_limit, 0) ELSE 0 END), 0) AS DECIMAL(28, 2))
-            AS total_credit_limit_current
-    FROM fact_product_enrollments fpe
-    JOIN dim_product dp ON dp.product_id = fpe.product_id AND dp.is_current
-    WHERE fpe.customer_id IS NOT NULL
-    GROUP BY fpe.customer_id
+    -- Current versions are counted per product id first, then weigh its enrollments.
+    WITH versions AS (
+        SELECT product_id, count(*) AS n, list(lower(trim(product_type, ' '))) AS types,
+            count(*) FILTER (lower(trim(product_type, ' ')) = 'credit card') AS cards
+        FROM dim_product WHERE is_current GROUP BY product_id
+    )
+    SELECT customer_id, sum(n) AS products_held_count,
+        array_to_string(list_sort(list_distinct(flatten(list(types)))), ', ') AS product_types_held,
+        CAST(sum(cards * coalesce(credit_limit, 0)) AS DECIMAL(28, 2)) AS total_credit_limit_current
+    FROM fact_product_enrollments JOIN versions USING (product_id)
+    WHERE customer_id IS NOT NULL
+    GROUP BY customer_id
 ),
 lifetime AS (
     SELECT customer_id, count(*) AS txn_count,
@@ -277,20 +278,19 @@ lifetime AS (
     FROM fact_transactions WHERE customer_id IS NOT NULL GROUP BY customer_id
 ),
 profiles AS (
-    SELECT c.customer_id, c.first_name, c.last_name, c.email, c.mobile, c.gender, c.date_of_birth, c.signup_date,
-        coalesce(tx.txn_count_90d, 0) > 0 OR coalesce(i.interactions_90d, 0) > 0 AS is_active90,
-        tx.last_transaction_date,
-        i.last_interaction_date,
-        CAST(coalesce(tx.txn_count_90d, 0) AS BIGINT) AS txn_count_90d,
-        coalesce(tx.txn_amount_90d, 0.0) AS txn_amount_90d,
-        coalesce(l.total_txn_value_lifetime, 0.0) AS total_txn_value_lifetime,
-        CAST(coalesce(h.products_held_count, 0) AS BIGINT) AS products_held_count,
-        h.product_types_held,
-        CAST(coalesce(h.total_credit_limit_current, 0) AS DECIMAL(28, 2)) AS total_credit_limit_current
-    FROM dim_customer c
-    LEFT JOIN tx_window tx ON tx.customer_id = c.customer_id
-    LEFT JOIN intr_window i ON i.customer_id = c.customer_id
-    LEFT JOIN holdings h ON h.customer_id = c.customer_id
-    LEFT JOIN lifetime l ON l.customer_id = c.customer_id
-    WHERE c.is_current
+    -- All figures stacked, one row per customer and source, then folded into one.
+    WITH stacked AS (
+        FROM tx_window UNION ALL BY NAME FROM intr_window UNION ALL BY NAME FROM holdings
+        UNION ALL BY NAME SELECT customer_id, total_txn_value_lifetime FROM lifetime
+    ), folded AS (
+        SELECT customer_id, max(COLUMNS(* EXCLUDE customer_id)) FROM stacked GROUP BY customer_id
+    )
+    SELECT customer_id, first_name, last_name, email, mobile, gender, date_of_birth, signup_date,
+        greatest(txn_count_90d, interactions_90d, 0) > 0 AS is_active90,
+        last_transaction_date, last_interaction_date,
+        CAST(ifnull(txn_count_90d, 0) AS BIGINT) AS txn_count_90d, ifnull(txn_amount_90d, 0.0) AS txn_amount_90d,
+        ifnull(total_txn_value_lifetime, 0.0) AS total_txn_value_lifetime,
+        CAST(ifnull(products_held_count, 0) AS BIGINT) AS products_held_count, product_types_held,
+        CAST(ifnull(total_credit_limit_current, 0) AS DECIMAL(28, 2)) AS total_credit_limit_current
+    FROM (FROM dim_customer WHERE is_current) LEFT JOIN folded USING (customer_id)
 )

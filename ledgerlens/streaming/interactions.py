@@ -60,7 +60,7 @@ class InteractionCounts:
             .join(earlier.select("day", "channel", "customer_id"), ["day", "channel", "customer_id"], "left_anti")
         )
         path = f"{self.members_dir}/batch={batch_id}"
-        fresh.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+        fresh.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
         new_members = self.spark.read.parquet(path).groupBy("day", "channel").agg(F.count(F.lit(1)).alias("_c"))
         seen = rows.groupBy("day", "channel").agg(F.count(F.lit(1)).alias("_n"))
         delta = seen.join(new_members, ["day", "channel"], "left").withColumnRenamed("day", "interaction_date")

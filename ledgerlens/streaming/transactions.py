@@ -72,7 +72,7 @@ class TransactionStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.new_rows(batch, batch_id)
         path = f"{self.fact_dir}/batch={batch_id}"
-        fresh.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+        fresh.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
         added = self.spark.read.parquet(path)
         if self.totals is not None:
             self._update_totals(added, batch_id)
