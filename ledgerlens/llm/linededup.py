@@ -42,7 +42,7 @@ def _by_rarity(words: Column, frequent: list[int]) -> Column:
             step = F.when(word.isin(frequent[: FREQUENT[0]]), F.lit(len(FREQUENT)).cast("long")).otherwise(step)
         return F.shiftleft(step, 60) + word.bitwiseAND(F.lit((1 << 60) - 1))
 
-    return F.array_sort(F.array_distinct(F.transform(words, code)))
+    return F.sort_array(F.array_distinct(F.transform(words, code)))
 
 
 def remove_repeated_lines(

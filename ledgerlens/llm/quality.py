@@ -55,12 +55,12 @@ def repeated_words(windows: Column) -> Column:
             before = (i > 0) & (F.get(placed, F.greatest(i - 1, F.lit(0)))["hash"] == item["hash"])
             return F.coalesce(after, F.lit(False)) | before
 
-        return F.array_sort(F.transform(F.filter(placed, again), lambda item: item["at"]))
+        return F.sort_array(F.transform(F.filter(placed, again), lambda item: item["at"]))
 
     def covered(at: Column) -> Column:
         return _total(F.transform(at, lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get(at, i + 1) - p, F.lit(WINDOW)))))
 
-    placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
     return _once(_once(placed, positions), covered)
 
 
