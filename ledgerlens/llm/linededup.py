@@ -2,8 +2,8 @@
 
 A line is the set of its words, ordered from rare to frequent.  Two sets that
 share enough words must share one among their first few, so only those prefixes
-are joined; lengths and positions rule most pairs out before the full sets are
-compared.  Equal sets are one from the start.  Each set first meets the earliest
+are joined; lengths, positions and a few parity bits rule most pairs out before the
+full sets are compared.  Equal sets are one from the start.  Each set first meets the earliest
 line behind each of its prefix words; only sets without a match there meet all
 earlier ones.  Everything runs as column expressions.
 """
@@ -16,33 +16,44 @@ from pyspark.sql import functions as F
 from ledgerlens.session import stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-# How many frequent words are told apart from the rest, by steps of frequency.
-FREQUENT = (30, 300, 3000)
+# Words are counted in this many classes of their hashes, so the counts stay small at any size of the corpus.
+CLASSES = 1 << 16
+# The columns of a line, and their names for the earlier line that it is held against.
+OTHER = {"at": "by", "_n": "_m", "_bits": "_other_bits", "_pos": "_at"}
 
 
 def _words(text: Column) -> Column:
-    return F.transform(F.filter(F.split(F.lower(text), WHITE_SPACE), lambda w: w != ""), lambda w: F.xxhash64(w))
+    return F.split(F.lower(text), WHITE_SPACE)
 
 
-def frequent_words(df: DataFrame, text: str) -> list[int]:
-    """Hashes of the most frequent words of all texts, at most the last number of ``FREQUENT``."""
-    counts = df.select(F.explode(_words(F.col(text))).alias("_word")).groupBy("_word").count()
-    return [r["_word"] for r in counts.orderBy(F.desc("count"), "_word").limit(FREQUENT[-1]).collect()]
+def _class(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(F.lit(CLASSES - 1)).cast("int")
 
 
-def _by_rarity(words: Column, frequent: list[int]) -> Column:
+def word_counts(df: DataFrame, text: str) -> Column:
+    """How frequent the words of each class are in all texts, in half powers of two."""
+    words = df.select(F.explode(_words(F.col(text))).alias("_word"))
+    counts = words.groupBy(_class(F.xxhash64("_word")).alias("_class")).count()
+    steps = ["0"] * CLASSES
+    for row in counts.select("_class", F.floor(2 * F.log2("count")).alias("_step")).collect():
+        steps[row["_class"]] = str(row["_step"])
+    return F.split(F.lit(",".join(steps)), ",").cast("array<long>")
+
+
+def _by_rarity(words: Column, counts: Column) -> Column:
     """The distinct words as codes that sort from rare to frequent."""
+    hashes = F.array_distinct(F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word)))
+
+    def code(word_hash: Column) -> Column:
+        return F.shiftleft(F.get(counts, _class(word_hash)), 56) + word_hash.bitwiseAND(F.lit((1 << 56) - 1))
 
-    def code(word: Column) -> Column:
-        step = F.lit(0).cast("long")
-        for rank, (start, end) in enumerate(zip(FREQUENT, FREQUENT[1:], strict=False), start=1):
-            if frequent[start:end]:
-                step = F.when(word.isin(frequent[start:end]), F.lit(len(FREQUENT) - rank).cast("long")).otherwise(step)
-        if frequent:
-            step = F.when(word.isin(frequent[: FREQUENT[0]]), F.lit(len(FREQUENT)).cast("long")).otherwise(step)
-        return F.shiftleft(step, 60) + word.bitwiseAND(F.lit((1 << 60) - 1))
+    return F.sort_array(F.transform(hashes, code))
 
-    return F.sort_array(F.array_distinct(F.transform(words, code)))
+
+def _parities(codes: Column) -> Column:
+    """64 bits, each telling whether an odd number of the words fall on it."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, code: bits.bitwiseXOR(F.call_function("shiftleft", one, (code % 64).cast("int"))))
 
 
 def remove_repeated_lines(
@@ -59,33 +70,34 @@ def remove_repeated_lines(
     names = [c for c in df.columns if c != "removed_lines"]
     # A document's name within the join: its key (null as the largest) and a hash of its text.
     place = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
-    frequent = frequent_words(df, text)
+    counts = word_counts(df, text)
     split = df.select(place.alias("_doc"), F.posexplode(F.split(text, "\n")).alias("_line", "_text"))
-    coded = split.select("_doc", "_line", _by_rarity(_words(F.col("_text")), frequent).alias("_codes"))
+    coded = split.select("_doc", "_line", _by_rarity(_words(F.col("_text")), counts).alias("_codes"))
     size = F.size("_codes")
     shared = F.ceil(size * percent / 100).cast("int")
     lines = coded.where(size >= least_words).select(
         F.struct("_doc", "_line").alias("at"),
         F.struct(F.xxhash64("_codes"), F.xxhash64(F.lit(1), "_codes")).alias("_set"),
         size.alias("_n"),
+        _parities(F.col("_codes")).alias("_bits"),
         F.slice("_codes", F.lit(1), size - shared + 1).alias("_prefix"),
     )
     lines = stored(lines, "lines")
-    sets = lines.groupBy("_set").agg(F.min("at").alias("at"), F.max("_n").alias("_n"), F.any_value("_prefix").alias("_prefix"))
+    sets = lines.groupBy("_set").agg(F.min("at").alias("at"), *(F.any_value(c).alias(c) for c in ("_n", "_bits", "_prefix")))
     # After the sort, ids follow the order of the places they stand for.
     sets = stored(sets.orderBy("at").withColumnRenamed("at", "_place").withColumn("at", F.monotonically_increasing_id()), "line-sets")
-    words = sets.select("at", "_n", F.posexplode("_prefix").alias("_pos", "_word"))
+    words = sets.select("at", "_n", "_bits", F.posexplode("_prefix").alias("_pos", "_word"))
 
     # First against the earliest line behind each prefix word.
-    first = words.groupBy("_word").agg(F.min(F.struct("at", "_n", "_pos")).alias("_first"), F.count(F.lit(1)).alias("_size"))
+    first = words.groupBy("_word").agg(F.min(F.struct("at", "_n", "_bits", "_pos")).alias("_first"), F.count(F.lit(1)).alias("_size"))
     words = stored(words.join(first.where("_size > 1"), "_word").drop("_size"), "line-words")
-    near = words.select("_word", "at", "_n", "_pos", F.col("_first.at").alias("by"), F.col("_first._n").alias("_m"), F.col("_first._pos").alias("_at"))
-    similar = stored(_similar(near.where(_possible(percent)), sets, df, place, text, frequent, percent), "similar-lines")
+    near = words.select("*", *(F.col(f"_first.{c}").alias(other) for c, other in OTHER.items()))
+    similar = stored(_similar(near.where(_possible(percent)), sets, df, place, text, counts, percent), "similar-lines")
 
     # Then, what found no match there, against all earlier lines.
-    alone = words.join(similar.select("at"), "at", "left_anti").select("_word", "at", "_n", "_pos")
-    others = words.select("_word", F.col("at").alias("by"), F.col("_n").alias("_m"), F.col("_pos").alias("_at"))
-    more = _similar(alone.join(others, "_word").where(_possible(percent)), sets, df, place, text, frequent, percent)
+    alone = words.join(similar.select("at"), "at", "left_anti").drop("_first")
+    others = words.select("_word", *(F.col(c).alias(other) for c, other in OTHER.items()))
+    more = _similar(alone.join(others, "_word").where(_possible(percent)), sets, df, place, text, counts, percent)
 
     # A set with an earlier match goes everywhere, any other stays in its first line only.
     matched = similar.unionByName(more).distinct().withColumn("_matched", F.lit(True))
@@ -101,21 +113,26 @@ def remove_repeated_lines(
 
 
 def _possible(percent: int) -> Column:
-    """An earlier line of such a length, and with enough words from here on, to resemble this one."""
+    """An earlier line that can resemble this one by its length, its words from here on, and its parities.
+
+    Every parity in which two lines differ stands for at least one word that only one of them has.
+    """
     n, m = F.col("_n"), F.col("_m")
     most = F.least(n - F.col("_pos"), m - F.col("_at"))
     lengths = (100 * n >= percent * m) & (100 * m >= percent * n)
-    return (F.col("by") < F.col("at")) & lengths & ((100 + percent) * most >= percent * (n + m))
+    apart = F.bit_count(F.col("_bits").bitwiseXOR(F.col("_other_bits")))
+    enough = ((100 + percent) * most >= percent * (n + m)) & ((100 + percent) * apart <= (100 - percent) * (n + m))
+    return (F.col("by") < F.col("at")) & lengths & enough
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, df: DataFrame, place: Column, text: str, frequent: list[int], percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, df: DataFrame, place: Column, text: str, counts: Column, percent: int) -> DataFrame:
     """The lines ``at`` whose full sets resemble that of an earlier line ``by``."""
     pairs = stored(pairs.select("at", "by").distinct(), "line-pairs")
     wanted = pairs.select("at").distinct().union(pairs.select("by").distinct()).distinct().join(sets.select("at", "_place"), "at")
     wanted = wanted.groupBy(F.xxhash64(F.struct("_place._doc")).alias("_name")).agg(F.collect_list(F.struct("at", "_place._line")).alias("_lines"))
     texts = df.select(F.xxhash64(F.struct(place)).alias("_name"), F.split(text, "\n").alias("_split")).join(wanted, "_name")
     found = texts.select(F.explode(F.transform("_lines", lambda x: F.struct(x["at"], F.get("_split", x["_line"]).alias("line")))).alias("_line"))
-    codes = found.select("_line.at", _by_rarity(_words(F.col("_line.line")), frequent).alias("_a"))
+    codes = found.select("_line.at", _by_rarity(_words(F.col("_line.line")), counts).alias("_a"))
     codes = stored(codes.dropDuplicates(["at"]), "line-codes")
     both = pairs.join(codes, "at").join(codes.select(F.col("at").alias("by"), F.col("_a").alias("_b")), "by")
     common = F.size(F.array_intersect("_a", "_b"))
