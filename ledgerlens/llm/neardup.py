@@ -7,7 +7,8 @@ a table are candidates; links are confirmed on the full sets.
 
 Equal sets are one node from the start.  In each table all sets are first held
 against the one that shares most bands with the others, usually the original of
-a group of copies.  Only sets that are still in different components meet again.
+a group of copies.  Only sets that are still in different components meet again,
+and parity bits rule most of those pairs out before any text is read.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from ledgerlens.operators.graph import connected_components
 from ledgerlens.session import fresh_dir, stored
 
 BANDS, MINIMA = 8, 2
+# 64-bit words of parities kept for each set.
+PARITIES = 8
 
 
 def bands(members: np.ndarray) -> np.ndarray:
@@ -40,23 +43,52 @@ def bands(members: np.ndarray) -> np.ndarray:
     return joined.view(np.int64)
 
 
+def parities(members: np.ndarray) -> np.ndarray:
+    """Bits that each tell whether an odd number of shingles fall on it."""
+    counts = np.bincount((members >> np.uint64(7)).astype(np.int64) % (64 * PARITIES), minlength=64 * PARITIES)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def _can_be_similar(one: str, two: str, percent: int) -> Column:
+    """Whether two sets can share enough, by their sizes and parities.
+
+    Every parity in which they differ stands for at least one shingle that only one of them has.
+    """
+    n, m = F.col(f"{one}._n"), F.col(f"{two}._n")
+    apart = sum((F.bit_count(F.col(f"{one}._odd")[i].bitwiseXOR(F.col(f"{two}._odd")[i])) for i in range(PARITIES)), F.lit(0))
+    return (100 * n >= percent * m) & (100 * m >= percent * n) & ((100 + percent) * apart <= (100 - percent) * (n + m))
+
+
+def _first_table(one: str, two: str) -> Column:
+    """The key of the first table in which two sets meet."""
+
+    def shared(start: int) -> Column:
+        pairs = ((F.col(f"{one}._bands")[i], F.col(f"{two}._bands")[i]) for i in range(start, start + BANDS))
+        return F.coalesce(*(F.when(a == b, a) for a, b in pairs))
+
+    return F.xxhash64(shared(0), shared(BANDS))
+
+
 def sketches(df: DataFrame, text: str, size: int, keep: list[str]) -> DataFrame:
-    """Add the number of distinct shingles, a 128-bit key of the set, and its band hashes."""
+    """Add the number of distinct shingles, a 128-bit key of the set, its band hashes and its parities."""
 
     def start():
         def sketched(batch: pa.RecordBatch) -> list[pa.Array]:
-            counts, keys, found = [], [], []
+            counts, keys, found, odd = [], [], [], []
             for value in batch.column(text).to_pylist():
                 members = shingles(word_hashes(value), size)
                 counts.append(len(members))
                 sums = [mix(members).sum(dtype=np.uint64), mix(members + np.uint64(1)).sum(dtype=np.uint64)]
                 keys.append(np.array(sums).tobytes())
                 found.append(bands(members) if len(members) else None)
-            return [pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(found, pa.list_(pa.int64()))]
+                odd.append(parities(members))
+            lists = pa.list_(pa.int64())
+            return [pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(found, lists), pa.array(odd, lists)]
 
         return sketched
 
-    fields = [T.StructField("n_shingles", T.LongType()), T.StructField("_set", T.BinaryType()), T.StructField("_bands", T.ArrayType(T.LongType()))]
+    fields = [T.StructField("n_shingles", T.LongType()), T.StructField("_set", T.BinaryType())]
+    fields += [T.StructField(name, T.ArrayType(T.LongType())) for name in ("_bands", "_odd")]
     return add_columns(df, fields, start, keep)
 
 
@@ -104,7 +136,10 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
     rows = stored(sketches(df.withColumn("_text", F.xxhash64(text)), text, size, [key, "_text"]), "sketches")
     full = rows.where((F.col("n_shingles") > 0) & F.col(key).isNotNull())
     nodes = full.groupBy("_set").agg(
-        F.min(F.struct(key, "_text")).alias("_from"), F.min(key).alias("_least"), F.any_value("_bands").alias("_bands"), F.max("n_shingles").alias("_n")
+        F.min(F.struct(key, "_text")).alias("_from"),
+        F.min(key).alias("_least"),
+        F.max("n_shingles").alias("_n"),
+        *(F.any_value(c).alias(c) for c in ("_bands", "_odd")),
     )
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
@@ -126,10 +161,10 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
     # Tables that still hold several components: compare across them.
     placed = members.join(groups, "node").select("_key", "node", "_n", "component")
     mixed = placed.groupBy("_key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a != _b").select("_key")
-    open_tables = stored(placed.join(mixed, "_key"), "open")
+    open_tables = stored(placed.join(mixed, "_key").join(nodes.select("node", "_bands", "_odd"), "node"), "open")
     one, two = open_tables.alias("one"), open_tables.alias("two")
-    close = (100 * F.col("one._n") >= percent * F.col("two._n")) & (100 * F.col("two._n") >= percent * F.col("one._n"))
-    across = one.join(two, (F.col("one._key") == F.col("two._key")) & (F.col("one.component") < F.col("two.component")) & close)
+    once = (F.col("one.component") < F.col("two.component")) & (F.col("one._key") == _first_table("one", "two"))
+    across = one.join(two, (F.col("one._key") == F.col("two._key")) & _can_be_similar("one", "two", percent) & once)
     tried = star.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     across = across.select(F.least("one.node", "two.node").alias("src"), F.greatest("one.node", "two.node").alias("dst")).distinct()
     across = stored(across.join(tried, ["src", "dst"], "left_anti"), "across")
@@ -140,7 +175,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
     labelled = nodes.select("node", "_set", "_least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = labelled.groupBy("component").agg(F.min("_least").alias("component_id"))
     by_set = labelled.join(least, "component").select("_set", "component_id")
-    out = rows.join(by_set, "_set", "left")
+    out = rows.drop("_bands", "_odd").join(by_set, "_set", "left")
     alone = (F.col("n_shingles") == 0) | F.col(key).isNull()
     component = F.when(alone, F.col(key)).otherwise(F.col("component_id"))
     return out.select(key, "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col(key)).alias("kept"))
