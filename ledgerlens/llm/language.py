@@ -9,7 +9,7 @@ left out of training.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,21 @@ def ngram_counts(text: str) -> np.ndarray:
     return total
 
 
+def pack(counts: np.ndarray) -> bytes:
+    """The filled buckets of a text, then their counts, as 32-bit integers."""
+    filled = np.flatnonzero(counts)
+    return np.concatenate([filled, counts[filled]]).astype("<u4").tobytes()
+
+
+def unpack(texts: list[bytes]) -> np.ndarray:
+    """One row of counts for each packed text."""
+    counts = np.zeros((len(texts), BUCKETS), dtype=np.float32)
+    for row, packed in zip(counts, texts, strict=True):
+        filled, found = np.frombuffer(packed, "<u4").reshape(2, -1)
+        row[filled] = found
+    return counts
+
+
 @dataclasses.dataclass(frozen=True)
 class Model:
     """Languages with their weights per bucket, and the temperature of their scores."""
@@ -65,7 +80,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def train(
-    features: np.ndarray,
+    features: Callable[[np.ndarray], np.ndarray],
     labels: np.ndarray,
     classes: int,
     epochs: int = 8,
@@ -75,15 +90,19 @@ def train(
     l1: float = 0.002,
     l2: float = 0.01,
 ) -> np.ndarray:
-    """Weights by proximal follow-the-regularized-leader with elastic-net penalties."""
-    z, squares = np.zeros((2, classes, features.shape[1]), dtype=np.float32)
+    """Weights by proximal follow-the-regularized-leader with elastic-net penalties.
+
+    ``features`` gives the vectors of some rows, so only one batch of them is held at a time.
+    """
+    z, squares = np.zeros((2, classes, BUCKETS), dtype=np.float32)
     weights = np.zeros_like(z)
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for rows in np.array_split(order.permutation(len(labels)), max(1, len(labels) // batch)):
-            error = _softmax(features[rows] @ weights.T)
+            vectors = features(rows)
+            error = _softmax(vectors @ weights.T)
             error[np.arange(len(rows)), labels[rows]] -= 1
-            gradient = error.T @ features[rows] / len(rows)
+            gradient = error.T @ vectors / len(rows)
             grown = squares + gradient**2
             z += gradient - (np.sqrt(grown) - np.sqrt(squares)) / alpha * weights
             squares = grown
@@ -132,16 +151,20 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str
     counted = add_columns(
         labelled.where(F.col(key).isin([r[key] for r in chosen])).select(label, text).limit(len(chosen)),
         [T.StructField("counts", T.BinaryType())],
-        lambda: lambda batch: [pa.array([ngram_counts(t).astype(np.uint16).tobytes() for t in batch.column(text).to_pylist()], pa.binary())],
+        lambda: lambda batch: [pa.array([pack(ngram_counts(t)) for t in batch.column(text).to_pylist()], pa.binary())],
         keep=[label],
     ).collect()
     languages = sorted({r[label] for r in counted})
     model = Model(languages, inverse_frequencies(labelled, text), np.zeros((len(languages), BUCKETS), np.float32))
-    counts = np.frombuffer(b"".join(r["counts"] for r in counted), np.uint16).reshape(len(counted), BUCKETS)
-    features, labels = model.features(counts.astype(np.float32)), np.array([languages.index(r[label]) for r in counted])
-    left_out = np.arange(len(labels)) % 5 == 4
-    weights = train(features[~left_out], labels[~left_out], len(languages))
-    temperature = best_temperature(features[left_out] @ weights.T, labels[left_out]) if left_out.any() else 1.0
+    labels = np.array([languages.index(r[label]) for r in counted])
+
+    def features(rows: np.ndarray) -> np.ndarray:
+        return model.features(unpack([counted[i]["counts"] for i in rows]))
+
+    taught, left_out = (np.flatnonzero((np.arange(len(labels)) % 5 == 4) == out) for out in (False, True))
+    weights = train(lambda rows: features(taught[rows]), labels[taught], len(languages))
+    scores = [features(rows) @ weights.T for rows in np.array_split(left_out, 1 + len(left_out) // 64)]
+    temperature = best_temperature(np.concatenate(scores), labels[left_out]) if len(left_out) else 1.0
     return dataclasses.replace(model, weights=weights, temperature=temperature)
 
 
