@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import facts, history, marts, pipeline, quality, rejects, reports, scoring
+from ledgerlens.plans import activity, assertions, facts, history, marts, pipeline, quality, rejects, reports, scoring
 from ledgerlens.plans.warehouse import Warehouse
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import feeds
@@ -310,3 +310,31 @@ def customer_value_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def duplicate_contact_groups(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.duplicate_contact_groups(Warehouse(spark, feed_dir))
+
+
+def transaction_status_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return activity.transaction_status_monthly(Warehouse(spark, feed_dir))
+
+
+def account_month_end_balances(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return activity.account_month_end_balances(Warehouse(spark, feed_dir))
+
+
+def contact_to_activity(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return activity.contact_to_activity(Warehouse(spark, feed_dir))
+
+
+def customer_timeline(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return activity.customer_timeline(Warehouse(spark, feed_dir))
+
+
+def golden_customer_record(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One record per person; which registration belongs to whom is published beside it."""
+    wh = Warehouse(spark, feed_dir)
+    identities = _published(reports.customer_identity_resolution(wh), "gold", "customer_identities")
+    return activity.golden_customer_record(wh, identities)
+
+
+def check_model_assertions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    wh = Warehouse(spark, feed_dir)
+    return assertions.check_model_assertions(wh, marts.customer_profiles(wh, active_only=True))
