@@ -164,7 +164,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
     open_tables = stored(placed.join(mixed, "_key").join(nodes.select("node", "_bands", "_odd"), "node"), "open")
     one, two = open_tables.alias("one"), open_tables.alias("two")
     once = (F.col("one.component") < F.col("two.component")) & (F.col("one._key") == _first_table("one", "two"))
-    across = one.join(two, (F.col("one._key") == F.col("two._key")) & _can_be_similar("one", "two", percent) & once)
+    across = one.join(two, (F.col("one._key") == F.col("two._key")) & once & _can_be_similar("one", "two", percent))
     tried = star.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     across = across.select(F.least("one.node", "two.node").alias("src"), F.greatest("one.node", "two.node").alias("dst")).distinct()
     across = stored(across.join(tried, ["src", "dst"], "left_anti"), "across")
