@@ -4,15 +4,21 @@ The attention model reads subword ids.  It predicts the class of the next subwor
 from the classes before it, by one masked attention head over a window, and the
 subword within its class by frequency.  Windows overlap: each scores only the
 tokens that the one before it has not, with the older half as context.
+
+Subwords and their neighbours are counted over all texts to learn from.  The
+weights are first fitted to windows drawn evenly from those texts; then every task
+goes on with a fixed share of the windows in its own, and the results are averaged.
 """
 
 from __future__ import annotations
 
+import copy
 import dataclasses
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +32,10 @@ CLASSES, WIDTH, WINDOW = 64, 16, 32
 SCORED = WINDOW // 2
 START = CLASSES  # the class that stands before a text
 END_TOKEN = "<|endoftext|>"
+# Frequent subwords and all others, before and after a subword.
+BESIDE = 2 * (CLASSES + 1)
+# Windows that the weights start from, and the share of all windows that they go on with.
+FIRST_WINDOWS, SHARE, BATCH = 32_000, 1 / 16, 64
 # Words whose counts every task holds; the others are looked up by a join.
 SHARED_WORDS = 200_000
 
@@ -43,6 +53,15 @@ class Attention:
     output: np.ndarray
     previous: np.ndarray
 
+    @classmethod
+    def new(cls, counts: np.ndarray, classes: np.ndarray) -> Attention:
+        """Untrained weights, and each subword's share of its class from how often it occurs."""
+        counts = counts + 0.1
+        within = np.log(counts / np.bincount(classes, counts, minlength=CLASSES)[classes])
+        draw = np.random.default_rng(0)
+        shapes = [(CLASSES + 1, WIDTH)] * 3 + [(WINDOW,), (WIDTH, CLASSES), (CLASSES + 1, CLASSES)]
+        return cls(classes, within, *(draw.normal(0, 0.1, s).astype(np.float32) for s in shapes))
+
     def weights(self) -> list[np.ndarray]:
         return [self.query, self.key, self.value, self.distance, self.output, self.previous]
 
@@ -108,46 +127,144 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def subword_classes(ids: np.ndarray, size: int, rounds: int = 8) -> np.ndarray:
-    """Group subwords by the frequent ones that stand next to them (k-means)."""
-    counts = np.bincount(ids, minlength=size)
-    frequent = np.argsort(-counts, kind="stable")[:CLASSES]
+def neighbours(texts: list[np.ndarray], frequent: np.ndarray, size: int) -> np.ndarray:
+    """For each subword and each one next to it in a text, subword * BESIDE + the neighbour's place and side."""
     column = np.full(size, CLASSES)
-    column[frequent] = np.arange(CLASSES)
-    beside = np.zeros((size, 2 * (CLASSES + 1)), dtype=np.float32)
-    np.add.at(beside, (ids[1:], column[ids[:-1]]), 1)
-    np.add.at(beside, (ids[:-1], CLASSES + 1 + column[ids[1:]]), 1)
+    column[frequent] = np.arange(len(frequent))
+    ids = np.concatenate(texts).astype(np.int64)
+    followed = np.ones(len(ids), dtype=bool)
+    followed[np.cumsum([len(t) for t in texts]) - 1] = False
+    at = np.flatnonzero(followed)
+    one, two = ids[at], ids[at + 1]
+    return np.concatenate([two * BESIDE + column[one], one * BESIDE + CLASSES + 1 + column[two]])
+
+
+def most_frequent(counts: np.ndarray) -> np.ndarray:
+    return np.argsort(-counts, kind="stable")[:CLASSES]
+
+
+def subword_classes(counts: np.ndarray, beside: np.ndarray, rounds: int = 8) -> np.ndarray:
+    """Group subwords by the frequent ones that stand next to them (k-means)."""
+    beside = beside.reshape(len(counts), BESIDE).astype(np.float32)
     shape = np.sqrt(beside / np.maximum(beside.sum(axis=1, keepdims=True), 1))
-    centres = shape[frequent]
+    centres = shape[most_frequent(counts)]
     for _ in range(rounds):
         found = np.argmax(shape @ centres.T - 0.5 * (centres**2).sum(axis=1), axis=1)
-        for c in range(CLASSES):
+        for c in range(len(centres)):
             own = found == c
             if counts[own].sum():
                 centres[c] = np.average(shape[own], axis=0, weights=np.sqrt(counts[own]))
     return found
 
 
-def train(texts: list[np.ndarray], size: int, steps: int = 500, batch: int = 64, rate: float = 0.02) -> Attention:
-    """Fit the model to sequences of ids below ``size``, by Adam."""
-    ids = np.concatenate(texts)
-    classes = subword_classes(ids, size)
-    counts = np.bincount(ids, minlength=size) + 0.1
-    within = np.log(counts / np.bincount(classes, counts, minlength=CLASSES)[classes])
-    draw = np.random.default_rng(0)
-    shapes = [(CLASSES + 1, WIDTH)] * 3 + [(WINDOW,), (WIDTH, CLASSES), (CLASSES + 1, CLASSES)]
-    model = Attention(classes, within, *(draw.normal(0, 0.1, s).astype(np.float32) for s in shapes))
-    seen = np.concatenate([np.append(START, classes[t[:-1]]) for t in texts])
-    wanted = classes[ids]
+def windows(texts: list[np.ndarray], classes: np.ndarray) -> np.ndarray:
+    """All texts as windows of classes, each with the classes that follow; the last is filled up from the first."""
+    wanted = classes[np.concatenate(texts)].astype(np.uint8)
+    seen = np.roll(wanted, 1)
+    seen[np.cumsum([0, *(len(t) for t in texts[:-1])])] = START
+    shape = -(-len(wanted) // WINDOW), WINDOW
+    return np.stack([np.resize(seen, shape), np.resize(wanted, shape)], axis=1)
+
+
+def descend(model: Attention, batches: Iterable[np.ndarray], rate: Callable[[int], float]) -> None:
+    """Improve the weights in place by one step of Adam for each batch of windows."""
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in model.weights()]
-    length = min(WINDOW, len(ids))
-    for step in range(1, steps + 1):
-        rows = draw.integers(0, len(ids) - length + 1, size=(batch, 1)) + np.arange(length)
-        slower = rate * (1 - step / (steps + 1))
-        for w, g, (first, second) in zip(model.weights(), model.gradients(seen[rows], wanted[rows]), moments, strict=True):
+    for step, rows in enumerate(batches, 1):
+        found = model.gradients(*rows.astype(np.int64).transpose(1, 0, 2))
+        for w, g, (first, second) in zip(model.weights(), found, moments, strict=True):
             first += 0.1 * (g - first)
             second += 0.01 * (g**2 - second)
-            w -= slower * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+            w -= rate(step) * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+
+
+def start_weights(model: Attention, rows: np.ndarray, steps: int = 500, rate: float = 0.02) -> Attention:
+    """Fit new weights to batches drawn from some windows."""
+    draw = np.random.default_rng(0)
+    descend(model, (rows[draw.integers(0, len(rows), BATCH)] for _ in range(steps)), lambda step: rate * (1 - step / (steps + 1)))
+    return model
+
+
+def train(texts: list[np.ndarray], size: int, steps: int = 500) -> Attention:
+    """Fit the model to sequences of ids below ``size`` that are all in memory."""
+    counts = np.bincount(np.concatenate(texts), minlength=size)
+    beside = np.bincount(neighbours(texts, most_frequent(counts), size), minlength=size * BESIDE)
+    model = Attention.new(counts, subword_classes(counts, beside))
+    return start_weights(model, windows(texts, model.classes), steps)
+
+
+def _texts(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[list[np.ndarray]]:
+    """The sequences of ids in the first column, a slice at a time."""
+    for batch in batches:
+        for part in slices(batch):
+            if part.num_rows:
+                yield [np.frombuffer(ids, kind) for ids in part.column(0).to_pylist()]
+
+
+def _counted(ids: DataFrame, kind: np.dtype, size: int, cells: Callable[[list[np.ndarray]], np.ndarray]) -> np.ndarray:
+    """How often each number below ``size`` is among those that ``cells`` gives for all texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, dtype=np.int64)
+        for texts in _texts(batches, kind):
+            total += np.bincount(cells(texts), minlength=size)
+        filled = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), pa.array(total[filled])], ["cell", "n"])
+
+    found = ids.mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(size, dtype=np.int64)
+    total[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
+def fit(ids: DataFrame, kind: np.dtype, size: int) -> Attention:
+    """Learn from all rows of ``ids``, whose one column holds sequences of numbers of a ``kind`` below ``size``."""
+    counts = _counted(ids, kind, size, np.concatenate)
+    frequent = most_frequent(counts)
+    beside = _counted(ids, kind, size * BESIDE, lambda texts: neighbours(texts, frequent, size))
+    model = Attention.new(counts, subword_classes(counts, beside))
+    classes, first_share = model.classes, min(1.0, FIRST_WINDOWS * WINDOW / counts.sum())
+
+    def drawn(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[np.ndarray]:
+        draw = np.random.default_rng(TaskContext.get().partitionId())
+        for texts in _texts(batches, kind):
+            rows = windows(texts, classes)
+            yield rows[draw.random(len(rows)) < share]
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in drawn(batches, first_share):
+            yield pa.RecordBatch.from_arrays([pa.array([rows.tobytes()], pa.binary())], ["windows"])
+
+    first = b"".join(ids.mapInArrow(sample, "windows binary").toArrow()["windows"].to_pylist())
+    start_weights(model, np.frombuffer(first, np.uint8).reshape(-1, 2, WINDOW))
+    shared = ids.sparkSession.sparkContext.broadcast(model)
+
+    def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, used = copy.deepcopy(shared.value), 0
+
+        def batched() -> Iterator[np.ndarray]:
+            nonlocal used
+            held = np.empty((0, 2, WINDOW), dtype=np.uint8)
+            for rows in drawn(batches, SHARE):
+                held = np.concatenate([held, rows])
+                used += len(rows)
+                while len(held) >= BATCH:
+                    yield held[:BATCH]
+                    held = held[BATCH:]
+            if len(held):
+                yield held
+
+        descend(own, batched(), lambda step: 0.002 / np.sqrt(step))
+        found = np.concatenate([w.ravel() for w in own.weights()]).astype(np.float64) * used
+        columns = [pa.array(np.arange(len(found))), pa.array(found), pa.array(np.full(len(found), used))]
+        yield pa.RecordBatch.from_arrays(columns, ["place", "total", "used"])
+
+    together = ids.mapInArrow(go_on, "place long, total double, used long").groupBy("place")
+    mean = together.agg((F.sum("total") / F.nullif(F.sum("used"), F.lit(0))).alias("mean")).orderBy("place").toArrow()["mean"]
+    if not mean.null_count:
+        at = 0
+        for w in model.weights():
+            w[...] = mean.to_numpy()[at : at + w.size].reshape(w.shape)
+            at += w.size
     return model
 
 
@@ -193,13 +310,10 @@ def _frequent(counts: DataFrame) -> DataFrame:
     return counts.where(F.lit(False) if least is None else step >= least)
 
 
-def score_texts(
-    df: DataFrame, learn: str, tokenizer: str, key: str = "doc_id", text: str = "text", most_texts: int = 1500
-) -> DataFrame:
+def score_texts(df: DataFrame, learn: str, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every whole text; a null one counts as empty.
 
-    Word counts cover all rows where the column ``learn`` is true; the attention
-    model is fitted to at most ``most_texts`` of them, chosen by a hash of the key.
+    Both models learn from all rows where the column ``learn`` is true.
     Adds ``n_tokens`` and ``n_known`` (words and one end), ``train_tokens``,
     ``base_score`` (the sum of log10((c + 0.5) / (N + 0.5 * (V + 1)))) and ``score``;
     returns them with the key and ``learn``.  Without rows to learn from every word
@@ -213,16 +327,12 @@ def score_texts(
     common = _frequent(counts).toPandas().sort_values("word")
 
     spec = df.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
-    some = learned.where(F.col(key).isNotNull()).select(key).orderBy(F.xxhash64(key), key).limit(most_texts).collect()
-    rows = learned.where(F.col(key).isin([r[key] for r in some])).select(text).limit(most_texts).collect()
-    model = None
-    if rows:
-        own = encoder(spec.value)
-        model = train(_ids(own, [r[text] for r in rows]), max(own.special.values()) + 1)
-    shared = df.sparkSession.sparkContext.broadcast((common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64), model))
+    size = max(encoder(spec.value).special.values()) + 1
+    kind = np.min_scalar_type(size)
+    shared = df.sparkSession.sparkContext.broadcast((common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
 
     def start():
-        words, known, attention = shared.value
+        words, known = shared.value
         worth = np.append(np.log10(known + 0.5), 0.0)
         own = encoder(spec.value)
 
@@ -236,22 +346,32 @@ def score_texts(
                 hit &= at < len(words)
                 figures.append((len(found) + 1, int(hit.sum()), float(worth[at[hit]].sum())))
                 rare.append(found[~hit])
-            scores = [None] * len(values) if attention is None else attention.score(_ids(own, values))
+            ids = [found.astype(kind).tobytes() for found in _ids(own, values)]
             n, hits, sums = zip(*figures, strict=True)
-            return [pa.array(n, pa.int64()), pa.array(hits, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.int64())), pa.array(scores, pa.float64())]
+            return [pa.array(n, pa.int64()), pa.array(hits, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.int64())), pa.array(ids, pa.binary())]
 
         return scored
 
-    fields = [("n_tokens", T.LongType()), ("_hits", T.LongType()), ("_sum", T.DoubleType()), ("_rare", T.ArrayType(T.LongType())), ("score", T.DoubleType())]
+    fields = [("n_tokens", T.LongType()), ("_hits", T.LongType()), ("_sum", T.DoubleType()), ("_rare", T.ArrayType(T.LongType())), ("_ids", T.BinaryType())]
     partly = add_columns(df, [T.StructField(*f) for f in fields], start, [key, learn])
     partly = stored(partly.withColumn("_row", F.monotonically_increasing_id()), "partly-scored")
+    model = df.sparkSession.sparkContext.broadcast(fit(partly.where(learn).select("_ids"), kind, size) if texts else None)
+
+    def attention():
+        def scored(batch: pa.RecordBatch) -> list[pa.Array]:
+            ids = [np.frombuffer(found, kind) for found in batch.column("_ids").to_pylist()]
+            return [pa.array([None] * len(ids) if model.value is None else model.value.score(ids), pa.float64())]
+
+        return scored
+
     rest = partly.select("_row", F.explode("_rare").alias("word")).join(counts, "word")
     rest = rest.groupBy("_row").agg(F.count(F.lit(1)).alias("_more"), F.sum(F.log10(F.col("n") + 0.5)).alias("_worth"))
     known = F.col("_hits") + F.coalesce("_more", F.lit(0)) + F.lit(int(texts > 0))
     worth = F.col("_sum") + F.coalesce("_worth", F.lit(0.0)) + F.lit(float(np.log10(texts + 0.5)) if texts else 0.0)
     unknown = F.col("n_tokens") - F.col("n_known")
+    whole = add_columns(partly.drop("_rare"), [T.StructField("score", T.DoubleType())], attention, [key, learn, "n_tokens", "_hits", "_sum", "_row"])
     return (
-        partly.join(rest, "_row", "left")
+        whole.join(rest, "_row", "left")
         .withColumn("n_known", known.cast("long"))
         .select(
             key,

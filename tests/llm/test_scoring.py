@@ -52,3 +52,13 @@ def test_nothing_to_learn_from(spark, tokenizer_path):
     df = spark.createDataFrame([(1, "a b", False)], "doc_id long, text string, learn boolean")
     assert [tuple(r)[2:5] for r in scoring.score_texts(df, "learn", tokenizer_path).collect()] == [(3, 0, 0)]
     assert scoring.score_texts(df.where("false"), "learn", tokenizer_path).count() == 0
+
+
+def test_attention_model_learns_from_every_text(spark, tokenizer_path):
+    # Made-up texts: one word occurs only in the 200 keys whose hashes come last.
+    keys = [r.id for r in spark.range(1700).orderBy(scoring.F.xxhash64("id")).collect()]
+    rows = [(key, "the house and the garden" if i >= 1500 else "the house and the street", True) for i, key in enumerate(keys)]
+    rows += [(5000, "the house and the garden", False), (5001, "the house and the window", False)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    found = {r.doc_id: r.score for r in scoring.score_texts(df, "learn", tokenizer_path).where("not learn").collect()}
+    assert found[5000] > found[5001] + 1
