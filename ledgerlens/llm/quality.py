@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from math import log, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,10 @@ COMMON_WORDS = {
     "es": ["de", "la", "que", "el", "en", "y", "los", "se", "del", "las", "un", "por"],
     "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est"],
 }
-# Distances (0 to 1) beyond which a text is not ordinary writing, and the words
-# it must have to be judged by them.
-MOST_BY_KIND, MOST_BY_WORD, LEAST_WORDS = 0.28, 0.45, 50
+# The distance (0 to 1) by kinds of characters beyond which a text is not ordinary
+# writing, the one by words as a share of that of a text without any common word,
+# and the words a text must have to be judged by them.
+MOST_BY_KIND, MOST_BY_WORD, LEAST_WORDS = 0.28, 0.6, 50
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -148,6 +150,23 @@ def _distance(own: Column, usual: Column) -> Column:
     return F.sqrt(F.greatest(_total(terms) / 2, F.lit(0.0)))
 
 
+def without_common_words(usual: list[float]) -> float:
+    """The squared distance of a text that has none of its language's common words."""
+    total = sum(usual) or 1.0
+    listed, others = sum(usual[:-1]) / total, usual[-1] / total
+    return (listed + log2(2 / (1 + others)) + (others * log2(2 * others / (1 + others)) if others else 0.0)) / 2
+
+
+def _most_by_word(usual: dict[str | None, tuple[list[float], list[float] | None]], language: str) -> Column:
+    """The largest word distance of ordinary writing: the language's own limit, and what chance adds in a text of this length."""
+    own = F.lit(None)
+    for name, (_, common) in usual.items():
+        if name is not None:
+            own = F.when(F.col(language) == name, F.lit(MOST_BY_WORD**2 * without_common_words(common))).otherwise(own)
+    by_chance = len(COMMON_WORDS["en"]) / (8 * log(2))
+    return F.sqrt(own.cast("double") + by_chance / F.col("n_words"))
+
+
 def judged(figures: DataFrame, usual: dict[str | None, tuple[list[float], list[float] | None]], language: str = "lang") -> DataFrame:
     """Add ``base_failed``, both distances and ``kept``.
 
@@ -172,5 +191,6 @@ def judged(figures: DataFrame, usual: dict[str | None, tuple[list[float], list[f
             "word_distance": F.when(steady, _distance(F.col("common"), reference(1))),
         }
     )
-    ordinary = (F.coalesce("kind_distance", F.lit(0.0)) <= MOST_BY_KIND) & (F.coalesce("word_distance", F.lit(0.0)) <= MOST_BY_WORD)
+    by_word = F.coalesce(F.col("word_distance") <= _most_by_word(usual, language), F.lit(True))
+    ordinary = (F.coalesce("kind_distance", F.lit(0.0)) <= MOST_BY_KIND) & by_word
     return out.withColumn("kept", ~F.col("base_failed") & ordinary)

@@ -73,6 +73,15 @@ def test_figures_and_verdicts(spark, odd_documents):
     assert not found[len(texts) - 1].kept and not found[len(texts) - 1].base_failed
 
 
+def test_labelled_documents(spark, medium_dir):
+    documents = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    figures = quality.measured(documents)
+    found = quality.judged(figures, quality.references(figures)).join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
+    good, bad = ([r.kept for r in found.where(f"quality = {q} and n_words >= 50 and not base_failed").collect()] for q in (1, 0))
+    assert sum(good) >= 0.99 * len(good) > 0
+    assert sum(bad) <= 0.1 * len(bad)
+
+
 def test_no_documents(spark):
     figures = quality.measured(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert quality.judged(figures, quality.references(figures)).count() == 0
