@@ -56,15 +56,12 @@ def _parities(codes: Column) -> Column:
     return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, code: bits.bitwiseXOR(F.call_function("shiftleft", one, (code % 64).cast("int"))))
 
 
-def remove_repeated_lines(
-    df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 90, least_words: int = 10
-) -> DataFrame:
+def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 90) -> DataFrame:
     """Take out every line that an earlier line resembles, and count them in ``removed_lines``.
 
     Lines resemble each other if their sets of lower-cased words share ``percent``
-    of their union; "earlier" goes by key, then place in the text.  Lines of fewer
-    than ``least_words`` different words always stay, for they repeat by chance.
-    Other columns are returned as they are.  A null text stays null.  Rows without a
+    of their union; "earlier" goes by key, then place in the text.  Lines without
+    a word always stay.  Other columns are returned as they are.  A null text stays null.  Rows without a
     key come last; rows that repeat both key and text count as one document.
     """
     names = [c for c in df.columns if c != "removed_lines"]
@@ -75,7 +72,7 @@ def remove_repeated_lines(
     coded = split.select("_doc", "_line", _by_rarity(_words(F.col("_text")), counts).alias("_codes"))
     size = F.size("_codes")
     shared = F.ceil(size * percent / 100).cast("int")
-    lines = coded.where(size >= least_words).select(
+    lines = coded.where(size > 0).select(
         F.struct("_doc", "_line").alias("at"),
         F.struct(F.xxhash64("_codes"), F.xxhash64(F.lit(1), "_codes")).alias("_set"),
         size.alias("_n"),
@@ -86,7 +83,9 @@ def remove_repeated_lines(
     sets = lines.groupBy("_set").agg(F.min("at").alias("at"), *(F.any_value(c).alias(c) for c in ("_n", "_bits", "_prefix")))
     # After the sort, ids follow the order of the places they stand for.
     sets = stored(sets.orderBy("at").withColumnRenamed("at", "_place").withColumn("at", F.monotonically_increasing_id()), "line-sets")
-    words = sets.select("at", "_n", "_bits", F.posexplode("_prefix").alias("_pos", "_word"))
+    # A short set resembles none but its equals: at best, another one has a single word more.
+    long_enough = 100 * F.col("_n") >= percent * (F.col("_n") + 1)
+    words = sets.where(long_enough).select("at", "_n", "_bits", F.posexplode("_prefix").alias("_pos", "_word"))
 
     # First against the earliest line behind each prefix word.
     first = words.groupBy("_word").agg(F.min(F.struct("at", "_n", "_bits", "_pos")).alias("_first"), F.count(F.lit(1)).alias("_size"))

@@ -7,14 +7,14 @@ import random
 from ledgerlens.llm import linededup
 
 
-def plain_result(texts: dict[int, str | None], percent: int, least: int) -> dict[int, str | None]:
+def plain_result(texts: dict[int, str | None], percent: int) -> dict[int, str | None]:
     earlier, out = [], {}
     for key, text in sorted(texts.items()):
         kept = []
         for line in (text or "").split("\n"):
             own = set(line.lower().split())
-            found = any(100 * len(own & s) >= percent * len(own | s) for s in earlier) if len(own) >= least else False
-            if len(own) >= least:
+            found = any(100 * len(own & s) >= percent * len(own | s) for s in earlier) if own else False
+            if own:
                 earlier.append(own)
             if not found:
                 kept.append(line)
@@ -38,13 +38,14 @@ def test_equals_all_pairs(spark):
             lines.append(" ".join(line))
         texts[key] = "\n".join(lines)
     texts |= {200: None, 201: "", 202: "\n\n", 203: texts[5].upper(), 204: "short line\nshort line", 205: "x " * 5000}
+    texts |= {206: "Line short\na b c d e f g h i", 207: "a b c d e f g h i j\na b c d e f g h\na b c d\na b c d e", 208: "x\n\n!"}
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     df = df.withColumn("removed_lines", linededup.F.lit("clash")).withColumn("n_chars", linededup.F.lit(1))
     for percent in (90, 80):
         found = linededup.remove_repeated_lines(df, percent=percent)
         assert found.columns == ["doc_id", "text", "n_chars", "removed_lines"]
         rows = {r.doc_id: r for r in found.collect()}
-        assert {k: r.text for k, r in rows.items()} == plain_result(texts, percent, 10)
+        assert {k: r.text for k, r in rows.items()} == plain_result(texts, percent)
 
 
 def test_rows_without_key_and_no_rows(spark):
