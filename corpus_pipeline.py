@@ -27,8 +27,13 @@ def _as_given(found: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter or without a language that is more likely than all others."""
+    """Drop documents without a letter or without a language that is more likely than all others.
+
+    If no document has a label to learn from, every one with a letter stays.
+    """
     taught = language.fit(docs)
+    if taught is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.predict(_apart(docs), taught)
     return _as_given(found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") > 0.5)), docs)
 

@@ -20,3 +20,8 @@ def test_stages_keep_clean_documents_once(spark):
     assert {r.score for r in docs.collect()} == {"clash"}
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
     assert {p.doc_id for p in pieces} == set(range(40))
+
+
+def test_documents_without_any_label_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, "en")], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
