@@ -54,8 +54,11 @@ def first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: 0.8 or more of their five-word runs shared."""
-    groups = neardup.near_duplicates(docs, size=5, percent=80)
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # Ids may repeat or be missing, so each row gets a place of its own, in the order of the ids.
+    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    rows = stored(_apart(docs).withColumn("_place", place), "rows")
+    groups = neardup.near_duplicates(rows.select("_place", "text"), key="_place", size=5, percent=80)
+    return _as_given(rows.join(groups.where("kept").select("_place"), "_place", "left_semi"), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,3 +25,11 @@ def test_stages_keep_clean_documents_once(spark):
 def test_documents_without_any_label_stay(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, "en")], "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
+def test_one_row_of_each_group_whatever_the_ids(spark):
+    one, two, three = (made_up("en", i, 30) for i in (1, 2, 3))
+    rows = [(1, one), (5, one), (5, two), (7, three), (7, three), (None, three), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(1, one), (5, two), (7, three)]
