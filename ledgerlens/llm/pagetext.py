@@ -40,6 +40,8 @@ AROUND = set(
 )
 PATH, WORDS, EXTRA, HIDDEN = 96, 32, 4, 12
 INPUT = PATH + WORDS + EXTRA
+# Blocks of a page that one step of training reads.
+WINDOW = 200
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
@@ -93,7 +95,7 @@ def vectors(page: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
     for i, (path, text) in enumerate(page):
         out[i, [_bucket(n, PATH) for n in path]] = 1
         words = text.lower().split()
-        np.add.at(out[i], [PATH + _bucket(w, WORDS) for w in words[:: max(1, len(words) // 32)]], 0.1)
+        np.add.at(out[i], [PATH + _bucket(w, WORDS) for w in words], 3.2 / max(32, len(words)))
         out[i, -EXTRA:] = np.log1p(len(words)) / 5, text[-1] in ".!?", i / len(page), 1
     return out
 
@@ -171,15 +173,17 @@ def train(pages: list[list[tuple[tuple[str, ...], str]]], steps: int = 300, batc
     """Fit a labeller to pages whose markup gives the labels, by Adam."""
     model, draw = Labeller.new(), np.random.default_rng(1)
     examples = [(vectors(p), np.array(labels(p), dtype=np.float32)) for p in pages if p]
-    examples = [(x[:200], y[:200]) for x, y in examples]  # training only: a window of each page
     weights = [model.inputs, model.states, model.output]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     for step in range(1, steps + 1 if examples else 1):
         chosen = draw.integers(len(examples), size=min(batch, len(examples)))
-        x, there = _padded([examples[i][0] for i in chosen])
+        # Each time another window of a long page.
+        starts = [draw.integers(max(1, len(examples[i][1]) - WINDOW + 1)) for i in chosen]
+        x, there = _padded([examples[i][0][at : at + WINDOW] for i, at in zip(chosen, starts, strict=True)])
         wanted = np.zeros_like(there)
-        for row, i in enumerate(chosen):
-            wanted[row, : len(examples[i][1])] = examples[i][1]
+        for row, (i, at) in enumerate(zip(chosen, starts, strict=True)):
+            found = examples[i][1][at : at + WINDOW]
+            wanted[row, : len(found)] = found
         for w, g, (first, second) in zip(weights, model.gradients(x, there, wanted), moments, strict=True):
             first += 0.1 * (g - first)
             second += 0.01 * (g**2 - second)

@@ -50,3 +50,12 @@ def test_held_out_pages(spark):
     for i in range(40, 80):
         expected = [f"Story {i}"] + [f"Sentence {k} of a long story! It goes on & on." for k in range(i % 4 + 1)]
         assert found[i] == "\n".join(expected)
+
+
+def test_every_word_and_the_end_of_long_pages_count():
+    one, two = (pagetext.vectors([(("p",), " ".join(["a", word] * 64))]) for word in ("b", "c"))
+    assert (one != two).any()
+    page = [(("article", "p"), "some words")] * 250 + [(("footer", "p"), "some words")] * 150
+    model = pagetext.train([page], steps=60)
+    chances = model.forward(*pagetext._padded([pagetext.vectors(page)]))[0][0]
+    assert chances[:200].mean() > 0.5 > chances[-100:].mean()
