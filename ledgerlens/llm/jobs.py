@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, language, linededup, neardup, packing, pagetext, quality, scoring, topk, warc
+from ledgerlens.llm import bpe, infill, language, linededup, neardup, packing, pagetext, quality, scoring, simhash, topk, warc
 from ledgerlens.session import fresh_dir, stored, tune
 
 
@@ -106,3 +106,16 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
     pieces = packing.pack(table(spark, folder, "documents"), tokenizer_path(), length=4096, end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def make_infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every document between lines, move its middle to the end, and rebuild the text from that."""
+    examples = infill.fill_in_middle(table(spark, folder, "documents"), keep=["doc_id"])
+    hashes = F.sha2("output", 256).alias("output_sha256"), F.sha2(infill.restored(), 256).alias("restored_sha256")
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *hashes)
+
+
+def group_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose fingerprints of three-word shingles differ in at most two bits."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"), size=3, distance=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
