@@ -81,8 +81,8 @@ def apply_extract(
     Returns ``(versions, conflicts)``: ``versions`` are the versions this run
     writes - the previously open ones (kept, or closed at ``run_ts``) and the
     newly opened ones.  Closed versions of ``history`` are not touched and are
-    not returned; callers keep them where they are.  ``conflicts`` lists the
-    keys skipped because their rows disagree.
+    not returned; callers keep them where they are.  ``conflicts`` holds one row
+    for each key that is skipped because its rows disagree.
     """
     vf, vt = spec.valid_from, spec.valid_to
     cols = list(spec.columns)
@@ -111,7 +111,7 @@ def apply_extract(
     out = joined.select(
         spec.key, F.explode(F.filter(F.array(kept, opened), lambda v: v.isNotNull())).alias("_v")
     ).select(spec.key, *[F.col(f"_v.{c}").alias(c) for c in [*cols, vf, vt]])
-    conflicts = grouped.where(F.col("_conflict")).select(spec.key)
+    conflicts = grouped.where(F.col("_conflict")).select(spec.key, "_row.*")
     return out, conflicts
 
 

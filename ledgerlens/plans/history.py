@@ -89,3 +89,14 @@ def snapshot_enrollment_history(spark: SparkSession, feed_dir: str, store_path:
     store = enrollment_store(spark, store_path)
     apply_enrollment_extracts(store, feeds.read_feed(spark, feed_dir, feeds.ENROLLMENT_FEED))
     return store.read()
+
+
+def work_in_enrollment_extract(store: HistoryStore, raw_enrollments: DataFrame, extract: dt.date) -> bool:
+    """Apply an enrollment extract that may have arrived after newer ones.
+
+    ``raw_enrollments`` holds the late extract and all newer ones.  False when the
+    extract was applied before.
+    """
+    stg = staging.stage_product_enrollments(raw_enrollments)
+    newer = [ts for ts in store.run_times() if ts > run_time(extract)]
+    return store.apply_late(enrollment_extract(stg, extract), run_time(extract), {ts: enrollment_extract(stg, ts.date()) for ts in newer})

@@ -154,7 +154,6 @@ def _item(check: str, rel, col, violations, blocking: bool = False) -> DataFrame
 
 
 FUTURE_DATES = {"stage_transaction_history": "transaction_date", "stage_crm_interactions": "interaction_date"}
-FUTURE_RELATION = "stage_transaction_history, stage_crm_interactions"
 
 
 def _row_level_items(wh, as_of: dt.date, wanted) -> list[DataFrame]:
@@ -171,9 +170,8 @@ def _row_level_items(wh, as_of: dt.date, wanted) -> list[DataFrame]:
     conditions["stage_customer"].append(
         ("check_mobile_format", "mobile", F.col("mobile").isNotNull() & ~F.col("mobile").startswith("0"))
     )
-    if all(wanted(rel) for rel in FUTURE_DATES):
-        for rel, c in FUTURE_DATES.items():
-            conditions[rel].append(("check_no_future_dates", "", F.col(c) > date_lit(as_of)))
+    for rel, c in FUTURE_DATES.items():
+        conditions[rel].append(("check_no_future_dates", c, F.col(c) > date_lit(as_of)))
     conditions = {rel: conds for rel, conds in conditions.items() if wanted(rel)}
     if not conditions:
         return []
@@ -193,19 +191,12 @@ def _row_level_items(wh, as_of: dt.date, wanted) -> list[DataFrame]:
         items.append(
             counts.select(F.explode(labels).alias("_i")).select(
                 "_i.check_name",
-                F.when(F.col("_i.check_name") == "check_no_future_dates", F.lit(FUTURE_RELATION))
-                .otherwise(F.lit(rel))
-                .alias("relation"),
+                F.lit(rel).alias("relation"),
                 "_i.column_name",
                 "_i.violations",
             )
         )
-    fused = _union(items)
-    return [
-        fused.groupBy("check_name", "relation", "column_name")
-        .agg(F.sum("violations").cast("bigint").alias("violations"))
-        .withColumn("blocking", F.lit(False))
-    ]
+    return [_union(items).withColumn("blocking", F.lit(False))]
 
 
 def quality_report(wh, as_of: dt.date | None = None, relations: set[str] | None = None) -> DataFrame:

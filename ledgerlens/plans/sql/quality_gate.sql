@@ -96,12 +96,11 @@ FROM fact_product_enrollments WHERE product_enrollment_pk IS NOT NULL AND produc
     UNION ALL
     SELECT 'check_mobile_format', 'stage_customer', 'mobile', count(*), false FROM (SELECT customer_id, extract_date, mobile FROM stage_customer WHERE mobile IS NOT NULL AND NOT starts_with(mobile, '0')) AS m
     UNION ALL
-    SELECT 'check_no_future_dates', 'stage_transaction_history, stage_crm_interactions', '', count(*), false
-    FROM (SELECT 'stage_transaction_history' AS relation, transaction_pk AS row_key, transaction_date AS event_date
-FROM stage_transaction_history WHERE transaction_date > DATE '2024-12-31'
-UNION ALL
-SELECT 'stage_crm_interactions', interaction_pk, interaction_date
-FROM stage_crm_interactions WHERE interaction_date > DATE '2024-12-31') AS fd
+    SELECT 'check_no_future_dates', 'stage_transaction_history', 'transaction_date', count(*), false
+    FROM stage_transaction_history WHERE transaction_date > DATE '2024-12-31'
+    UNION ALL
+    SELECT 'check_no_future_dates', 'stage_crm_interactions', 'interaction_date', count(*), false
+    FROM stage_crm_interactions WHERE interaction_date > DATE '2024-12-31'
     UNION ALL
     SELECT 'check_shared_product_ids', 'dim_product', 'product_id', count(*), false FROM (SELECT product_id, count(*) AS current_versions, array_to_string(list_sort(list(enrollment_pk)), ',') AS enrollment_pks
 FROM dim_product WHERE is_current GROUP BY product_id HAVING count(*) > 1) AS sp

@@ -4,12 +4,16 @@ rules on conflicts, absences, returns and untracked columns."""
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.history import HistorySpec, apply_extract, replay_extracts
+from ledgerlens.sources.store import HistoryStore
 
 SPEC_KEEP = HistorySpec(key="k", columns=("a", "b", "u"), tracked=("a", "b"), close_missing=False)
 SPEC_CLOSE = HistorySpec(key="k", columns=("a", "b", "u"), tracked=("a", "b"), close_missing=True)
@@ -76,6 +80,73 @@ def test_rules_hand_worked(spark):
     assert (2, None, None, 0, r1, None) in keeping
 
 
+def _stored(spark, path, spec):
+    return HistoryStore(spark, str(path), spec, _empty_history(spark).schema)
+
+
+def _extract(spark, rows, run):
+    return spark.createDataFrame(rows, SCHEMA).where(F.col("run_ts") == F.lit(run))
+
+
+# Made-up rows: limits that change there and back, keys that come and go, conflicts and repeats.
+CHANCE = random.Random(11)
+LATE_ROWS = [
+    (key, CHANCE.choice(["a", "b"]), CHANCE.choice([1, None]), CHANCE.randint(0, 9), run)
+    for key in range(80)
+    for run in RUNS
+    for _ in range(CHANCE.choice([0, 1, 1, 1, 1, 2]))
+]
+
+
+@pytest.mark.parametrize(("spec", "late"), [(SPEC_KEEP, 1), (SPEC_CLOSE, 0), (SPEC_CLOSE, 2), (SPEC_CLOSE, 3)])
+def test_a_late_extract_takes_its_place(spark, tmp_path, spec, late):
+    store = _stored(spark, tmp_path, spec)
+    for run in RUNS[:late] + RUNS[late + 1 :]:
+        store.apply(_extract(spark, LATE_ROWS, run), run)
+    before = _ordered(store.read().collect())
+    later = {run: _extract(spark, LATE_ROWS, run) for run in RUNS[late + 1 :]}
+    with_stop = _stored(spark, tmp_path, spec)
+    with_stop._commit = lambda write, times: None  # stopped just before the end
+    with_stop.apply_late(_extract(spark, LATE_ROWS, RUNS[late]), RUNS[late], later)
+    store = _stored(spark, tmp_path, spec)
+    assert _ordered(store.read().collect()) == before
+    for applied in (True, False):
+        assert store.apply_late(_extract(spark, LATE_ROWS, RUNS[late]), RUNS[late], later) == applied
+        assert _ordered(store.read().collect()) == iterate(spark, LATE_ROWS, spec)
+    variants = Counter((row[0], row[4]) for row in set(LATE_ROWS))
+    skipped = {key_and_run for key_and_run, count in variants.items() if count > 1}
+    assert {tuple(r) for r in store.quarantine().collect()} == skipped
+
+
+def test_a_late_extract_needs_all_later_ones(spark, tmp_path):
+    store = _stored(spark, tmp_path, SPEC_CLOSE)
+    store.apply(_extract(spark, LATE_ROWS, RUNS[3]), RUNS[3])
+    with pytest.raises(ValueError, match="2024"):
+        store.apply_late(_extract(spark, LATE_ROWS, RUNS[0]), RUNS[0], {})
+
+
+def test_a_run_reads_no_closed_versions(spark, tmp_path):
+    store = _stored(spark, tmp_path, SPEC_CLOSE)
+    for run in RUNS:
+        store.apply(_extract(spark, LATE_ROWS, run), run)
+    files = {r[0] for r in store._versions([]).select(F.input_file_name()).distinct().collect()}
+    assert files and all("run=20241001000000/state=open" in f for f in files)
+
+
+def test_erased_keys_leave_every_run(spark, tmp_path):
+    store = _stored(spark, tmp_path, SPEC_CLOSE)
+    for run in RUNS:
+        store.apply(_extract(spark, LATE_ROWS, run), run)
+    erased = spark.createDataFrame([(k,) for k in range(0, 80, 5)], "k bigint")
+    expected = [r for r in _ordered(store.read().collect()) if r[0] % 5]
+    for applied in (True, False):
+        assert store.erase(erased) == applied
+        store = _stored(spark, tmp_path, SPEC_CLOSE)
+        assert _ordered(store.read().collect()) == expected
+        assert all(r.k % 5 for r in store.quarantine().collect())
+    assert store.superseded() and not any("write=5/" in path for path in store.superseded())
+
+
 row_strategy = st.tuples(
     st.integers(1, 4),
     st.sampled_from(["a", "b", None]),

@@ -22,7 +22,7 @@ def test_report_items(spark, small_dir):
         "check_accepted_values": 3,
         "check_fact_relationships": 8,
         "check_mobile_format": 1,
-        "check_no_future_dates": 1,
+        "check_no_future_dates": 2,
         "check_shared_product_ids": 1,
     }
     blocking = {r.relation for r in report if r.blocking}
@@ -56,10 +56,10 @@ def test_profile_report(spark, small_dir):
 def test_report_restricted_to_a_layer(spark, small_dir):
     staging = {"stage_customer", "stage_crm_interactions", "stage_product_enrollments", "stage_transaction_history"}
     rows = quality.quality_report(Warehouse(spark, small_dir), relations=staging).collect()
-    names = {(r.check_name, r.relation) for r in rows}
-    assert ("check_no_future_dates", "stage_transaction_history, stage_crm_interactions") in names
-    assert all(r.relation in staging or r.check_name == "check_no_future_dates" for r in rows)
-    assert len(rows) == 14 + 4 + 2 + 1 + 1
+    future = {(r.relation, r.column_name) for r in rows if r.check_name == "check_no_future_dates"}
+    assert future == {("stage_transaction_history", "transaction_date"), ("stage_crm_interactions", "interaction_date")}
+    assert {r.relation for r in rows} == staging
+    assert len(rows) == 14 + 4 + 2 + 1 + 2
 
 
 def test_transaction_copies_account_for_every_feed_row(spark, data_root):
