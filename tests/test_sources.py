@@ -10,7 +10,8 @@ from ledgerlens.plans import history
 from ledgerlens.plans.staging import stage_customer
 from ledgerlens.sources import feeds
 from ledgerlens.sources.bronze import load_bronze
-from ledgerlens.sources.delimited import read_delimited, write_delimited
+from ledgerlens.sources.delimited import read_delimited, read_lines, write_delimited
+from ledgerlens.sources.landing import LandingTable
 from ledgerlens.sources.store import VersionedTable, append_since_watermark
 
 
@@ -36,6 +37,46 @@ def test_delimited_round_trip_keeps_raw_text(spark):
     assert sorted(tuple(r) for r in back.collect()) == expected
 
 
+def test_only_open_quotes_keep_a_file_whole(spark, tmp_path):
+    schema = spark.createDataFrame([], "a long, b string, t timestamp_ntz").schema
+    moment = dt.datetime(2024, 2, 29, 23, 59, 59, 1)
+    for name, text in (("plain", 'x|"y"'), ("broken", "line\r\nbreak")):
+        write_delimited(spark.createDataFrame([(1, text, moment), (2, None, None)], schema), f"{tmp_path}/{name}")
+        back = read_delimited(spark, f"{tmp_path}/{name}", schema)
+        assert sorted(map(tuple, back.collect())) == [(1, text, moment), (2, None, None)]
+
+
+def test_a_stopped_load_is_not_seen_and_done_again(spark, tmp_path):
+    schema = spark.createDataFrame([], "a long").schema
+    table = LandingTable(spark, f"{tmp_path}/bronze", schema)
+    write_delimited(spark.range(3).toDF("a").coalesce(1), f"{tmp_path}/landing/one")
+    assert table.load_files(f"{tmp_path}/landing") == 1
+    write_delimited(spark.range(4).toDF("a").coalesce(1), f"{tmp_path}/landing/two")
+    spark.range(9).toDF("a").write.parquet(f"{tmp_path}/bronze/loads/load=2")  # written, then stopped
+    assert table.read().count() == 3
+    assert table.load_files(f"{tmp_path}/landing") == 1
+    assert table.read().count() == 7
+
+
+def test_damaged_lines_leave_their_neighbours(spark, tmp_path):
+    # Made-up lines, some of them deliberately corrupted.
+    lines = {
+        '1| Ana ||"a|""b"""|2024-01-31': (1, " Ana ", None, 'a|"b"', dt.date(2024, 1, 31)),
+        "2|b|c|2024-01-31": None,
+        "3|b|c|d|2024-01-31|": None,
+        "x4|b|c|d|2024-01-31": None,
+        '5|"b|c|d|2024-01-31': None,
+        '6|b"|c|d|2024-01-31': None,
+        "7|b|c|d|2024-02-30": None,
+        "": None,
+        "8||||": (8, None, None, None, None),
+    }
+    (tmp_path / "file.csv").write_text("\n".join(["id|a|b|c|day", *lines]) + "\n")
+    schema = spark.createDataFrame([], "id long, a string, b string, c string, day date").schema
+    found = [tuple(r) for r in read_lines(spark, f"{tmp_path}/file.csv", schema).collect()]
+    assert found == [(*good, None) if good else (*[None] * 5, line) for line, good in lines.items()]
+
+
 def test_bronze_reload_replaces(spark, small_dir):
     target = _scratch()
     first = {r.feed: r.rows_loaded for r in load_bronze(spark, small_dir, target).collect()}

@@ -8,7 +8,9 @@ import tempfile
 
 
 from ledgerlens.sources import feeds
-from ledgerlens.streaming.ingest import ingest_landing, read_bronze
+from ledgerlens.sources.delimited import write_delimited
+from ledgerlens.sources.landing import LandingTable
+from ledgerlens.streaming.ingest import ingest_landing
 from ledgerlens.streaming.interactions import InteractionCounts
 from ledgerlens.streaming.transactions import TransactionStream
 
@@ -52,17 +54,23 @@ def test_transaction_stream_keeps_first_copy_across_restarts(spark):
     }
 
 
-def test_ingest_appends_each_file_once(spark):
-    root = tempfile.mkdtemp(prefix="ledgerlens-ingest-")
+def test_streams_and_batches_take_each_file_once(spark, tmp_path):
     schema = feeds.SCHEMAS[feeds.TRANSACTION_FEED]
+    landing, table = f"{tmp_path}/landing", LandingTable(spark, f"{tmp_path}/bronze", schema)
+
+    def land(rows, name):
+        write_delimited(spark.createDataFrame(rows, schema).coalesce(1), f"{landing}/{name}")
+
     first, second = _batches()
-    spark.createDataFrame(first, schema).write.parquet(f"{root}/landing/g0")
-    ingest_landing(spark, f"{root}/landing/*", schema, f"{root}/bronze", f"{root}/ckpt")
-    ingest_landing(spark, f"{root}/landing/*", schema, f"{root}/bronze", f"{root}/ckpt")
-    spark.createDataFrame(second, schema).write.parquet(f"{root}/landing/g1")
-    ingest_landing(spark, f"{root}/landing/*", schema, f"{root}/bronze", f"{root}/ckpt")
-    bronze = sorted(map(tuple, read_bronze(spark, f"{root}/bronze", schema).collect()), key=str)
-    assert bronze == sorted(map(tuple, first + second), key=str)
+    land(first, "g 0%2F")
+    assert table.load_files(landing) == 1
+    land(second, "g1")
+    ingest_landing(table, f"{landing}/*", f"{tmp_path}/ckpt", fmt="csv")
+    ingest_landing(table, f"{landing}/*", f"{tmp_path}/another-ckpt", fmt="csv")  # a checkpoint was lost
+    assert table.load_files(landing) == 0
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, spark.createDataFrame(first + second, schema).collect()))
+    assert table.load_files(landing, replace=True) == 2
+    assert table.read().count() == len(first + second)
 
 
 def test_interaction_counts(spark):
