@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import activity, assertions, facts, history, marts, pipeline, quality, rejects, reports, scoring
 from ledgerlens.plans.warehouse import Warehouse
-from ledgerlens.session import fresh_dir
+from ledgerlens.session import fresh_dir, storage_root
 from ledgerlens.sources import feeds
 from ledgerlens.sources.bronze import load_bronze
-from ledgerlens.sources.store import name_table, publish_table, replace_partitions
+from ledgerlens.sources.publishing import Build
+from ledgerlens.sources.store import replace_partitions
 
 
 def _published(df: DataFrame, layer: str, name: str) -> DataFrame:
     """Write a relation as a table of its own and point its published name to it."""
-    path = fresh_dir(df.sparkSession, f"{layer}-{name}")
-    written = publish_table(df, path)
-    name_table(df.sparkSession, path, layer, name)
+    build = Build(df.sparkSession, f"{storage_root(df.sparkSession)}/ledgerlens/published")
+    written = build.write(df, layer, name)
+    build.publish()
     return written
 
 
@@ -298,6 +299,13 @@ def daily_customer_build(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
+def publish_named_tables(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Build and publish every layer, and list the tables that SQL users can read."""
+    root = fresh_dir(spark, "build")
+    pipeline.daily_customer_build(spark, feed_dir, root, dt.datetime(2025, 1, 1, 6, 0, 0))
+    return pipeline.table_counts(spark, root)
+
+
 def churn_risk_scoring(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Risk that each current customer is inactive in the 90 days after 2024-12-31."""
     return scoring.churn_risk_scores(Warehouse(spark, feed_dir))

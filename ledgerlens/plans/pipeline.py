@@ -1,30 +1,31 @@
-"""The scheduled end-to-end build.
+"""The scheduled end-to-end build, and erasing customers from everything it keeps.
 
-Layers are built in lineage order into a folder of the build's own, except the
+Layers are built in lineage order into folders of the build's own, except the
 histories, which persist between builds and advance one run per extract.  After
 each layer its quality report is written; a failed blocking item stops the build.
-Only when every layer has passed are the published names (``silver.dim_customer``
-and so on) pointed to the new tables, so a failed or stopped build leaves the
-earlier ones as they were.
+Only when every layer has passed do the published names (``silver.dim_customer``
+and so on) move to the new tables, all together, so a failed or stopped build leaves
+the earlier ones as they were.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import history, marts, quality
 from ledgerlens.plans.facts import duplicate_transaction_copies
 from ledgerlens.plans.rejects import customer_feed_rejects
-from ledgerlens.plans.warehouse import Period, Warehouse, extract_runs
+from ledgerlens.plans.warehouse import Period, Warehouse
 from ledgerlens.session import tune
 from ledgerlens.sources import feeds
-from ledgerlens.sources.bronze import load_bronze
-from ledgerlens.sources.store import name_table, publish_table, run_id
+from ledgerlens.sources.publishing import Build, row_counts
+from ledgerlens.sources.store import publish_table, read_or_empty, run_id
 
 STAGING = ("stage_customer", "stage_crm_interactions", "stage_product_enrollments", "stage_transaction_history")
+HISTORIES = {"snapshot_customer_history": "customer_history", "snapshot_enrollment_history": "enrollment_history"}
 SILVER = (
     "dim_date",
     "dim_time",
@@ -35,24 +36,72 @@ SILVER = (
     "fact_product_enrollments",
     "fact_interactions",
 )
-
-QUARANTINE = ("customer_feed_rejects", "customer_history_conflicts", "enrollment_history_conflicts", "transaction_copies")
+LAYERS = ("bronze", "staging", "silver", "gold")
 
 DATE_CLUSTERED = {
-    "fact_transactions": "transaction_date_pk",
-    "fact_interactions": "interaction_date_pk",
+    "fact_transactions": ["transaction_date_pk"],
+    "fact_interactions": ["interaction_date_pk"],
 }
 
 
-def _gate(report: DataFrame, root: str, layer: str, rid: int) -> None:
-    """Write the layer's quality report for this run, then stop on a failed
-    blocking item."""
-    written = publish_table(report, f"{root}/quality/run={rid}/layer={layer}")
-    quality.enforce(written)
+class CustomerBuild:
+    """One run of the build; each method builds a layer from those before it."""
 
+    def __init__(self, spark: SparkSession, feed_dir: str, root: str, run_ts: dt.datetime, period: Period = Period()):
+        self.spark = tune(spark)
+        self.root = root.rstrip("/")
+        self.run = run_id(run_ts)
+        self.output = Build(spark, f"{self.root}/tables")
+        self.wh = Warehouse(spark, feed_dir, period)
+        self.histories = (
+            history.customer_store(spark, f"{self.root}/history/customer"),
+            history.enrollment_store(spark, f"{self.root}/history/enrollment"),
+        )
 
-def _layer_items(wh: Warehouse, relations: set[str]) -> DataFrame:
-    return quality.quality_report(wh, relations=relations)
+    def _report(self, report: DataFrame, layer: str) -> DataFrame:
+        return publish_table(report, f"{self.root}/quality/run={self.run}/layer={layer}")
+
+    def _gate(self, relations: tuple[str, ...], layer: str) -> None:
+        """Write the layer's quality report, then stop on a failed blocking item."""
+        quality.enforce(self._report(quality.quality_report(self.wh, relations=set(relations)), layer))
+
+    def bronze(self) -> None:
+        """Copy the feeds, without customers that were erased."""
+        erased = erased_customers(self.spark, self.root)
+        raw = {}
+        for name in feeds.FEED_NAMES:
+            feed = self.wh.raw(name)
+            raw[name] = self.output.write(feed.join(erased, "customer_id", "left_anti").select(*feed.columns), "bronze", name)
+        self.wh = Warehouse(self.spark, period=self.wh.period, raw=raw)
+
+    def staging(self) -> None:
+        for name in STAGING:
+            self.wh.use(name, self.output.write(getattr(self.wh, name), "staging", name))
+        self.output.write(customer_feed_rejects(self.wh.raw(feeds.CUSTOMER_FEED)), "quarantine", "customer_feed_rejects")
+        self._gate(STAGING, "staging")
+
+    def history(self) -> None:
+        """Advance the persisted histories by every new extract."""
+        customers, enrollments = self.histories
+        history.apply_customer_extracts(customers, self.wh.raw(feeds.CUSTOMER_FEED))
+        history.apply_enrollment_extracts(enrollments, self.wh.raw(feeds.ENROLLMENT_FEED))
+        for store, (name, relation) in zip(self.histories, HISTORIES.items(), strict=True):
+            self.wh.use(relation, self.output.write(store.read(), "silver", name))
+            self.output.write(store.quarantine(), "quarantine", f"{relation}_conflicts")
+
+    def silver(self) -> None:
+        """Dimensions and facts, the latter clustered by date so that date-bounded readers prune."""
+        for name in SILVER:
+            self.wh.use(name, self.output.write(getattr(self.wh, name), "silver", name, DATE_CLUSTERED.get(name)))
+        self.wh.use("interaction_events", self.wh.fact_interactions)
+        copies = duplicate_transaction_copies(self.wh.stg_transactions_with_arrival, self.wh.distinct_transactions)
+        self.output.write(copies, "quarantine", "transaction_copies")
+        self._gate(SILVER, "silver")
+
+    def gold(self) -> DataFrame:
+        profile = self.output.write(marts.customer_profiles(self.wh, active_only=True), "gold", "customer_360")
+        quality.enforce(self._report(quality.profile_report(profile), "gold"))
+        return profile
 
 
 def daily_customer_build(
@@ -63,54 +112,50 @@ def daily_customer_build(
     period: Period = Period(),
 ) -> DataFrame:
     """Load, stage, update history, build dimensions and facts, gate on
-    quality and publish the customer profile; returns the published profile.
+    quality and publish every layer; returns the published profile.
     """
-    tune(spark)
-    root = root.rstrip("/")
-    rid = run_id(run_ts)
-    # This build's own folder: published names keep their tables until all checks have passed.
-    build = f"{root}/builds/{rid}-{uuid.uuid4().hex[:12]}"
-
-    # bronze
-    publish_table(load_bronze(spark, feed_dir, f"{build}/bronze"), f"{root}/quality/run={rid}/layer=bronze")
-    bronze = {n: spark.read.schema(feeds.SCHEMAS[n]).parquet(f"{build}/bronze/{n}") for n in feeds.FEED_NAMES}
-    wh = Warehouse(spark, period=period, raw=bronze)
-
-    # staging (+ quarantine of rejected rows)
-    for name in STAGING:
-        wh.use(name, publish_table(getattr(wh, name), f"{build}/staging/{name}"))
-    publish_table(customer_feed_rejects(bronze[feeds.CUSTOMER_FEED]), f"{build}/quarantine/customer_feed_rejects")
-    _gate(_layer_items(wh, set(STAGING)), root, "staging", rid)
-
-    # histories: one run per extract, persisted between builds
-    cust_store = history.customer_store(spark, f"{root}/history/customer")
-    enr_store = history.enrollment_store(spark, f"{root}/history/enrollment")
-    history.apply_customer_extracts(cust_store, bronze[feeds.CUSTOMER_FEED], extract_runs(bronze[feeds.CUSTOMER_FEED]))
-    history.apply_enrollment_extracts(enr_store, bronze[feeds.ENROLLMENT_FEED], extract_runs(bronze[feeds.ENROLLMENT_FEED]))
-    publish_table(cust_store.quarantine(), f"{build}/quarantine/customer_history_conflicts")
-    publish_table(enr_store.quarantine(), f"{build}/quarantine/enrollment_history_conflicts")
-    wh.use("customer_history", cust_store.read())
-    wh.use("enrollment_history", enr_store.read())
-
-    # silver; facts are clustered by date key so date-bounded readers prune
-    for name in SILVER:
-        layout = DATE_CLUSTERED.get(name)
-        wh.use(
-            name, publish_table(getattr(wh, name), f"{build}/silver/{name}", cluster_by=[layout] if layout else None)
-        )
-    wh.use("interaction_events", wh.fact_interactions)
-    publish_table(
-        duplicate_transaction_copies(wh.stg_transactions_with_arrival, wh.distinct_transactions),
-        f"{build}/quarantine/transaction_copies",
-    )
-    _gate(_layer_items(wh, set(SILVER)), root, "silver", rid)
-
-    # gold
-    profile = publish_table(marts.customer_profiles(wh, active_only=True), f"{build}/gold/customer_360")
-    _gate(quality.profile_report(profile), root, "gold", rid)
-
-    published = {"bronze": feeds.FEED_NAMES, "staging": STAGING, "silver": SILVER, "quarantine": QUARANTINE, "gold": ("customer_360",)}
-    for layer, names in published.items():
-        for name in names:
-            name_table(spark, f"{build}/{layer}/{name}", layer, name)
+    build = CustomerBuild(spark, feed_dir, root, run_ts, period)
+    build.bronze()
+    build.staging()
+    build.history()
+    build.silver()
+    profile = build.gold()
+    build.output.publish()
     return profile
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Layer, name and rows of every table that builds under ``root`` have published."""
+    return row_counts(spark, f"{root.rstrip('/')}/tables", LAYERS)
+
+
+def erased_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of all customers whose erasure was requested."""
+    schema = spark.createDataFrame([], "customer_id bigint").schema
+    return read_or_empty(spark, f"{root.rstrip('/')}/erased_customers", schema).distinct()
+
+
+def erase_customers(
+    spark: SparkSession, feed_dir: str, root: str, requests: DataFrame, run_ts: dt.datetime, period: Period = Period()
+) -> DataFrame:
+    """Remove the customers listed in ``requests`` (customer_id) from all tables under ``root``.
+
+    The ids are recorded first, so that later builds leave out what the feeds still hold.
+    Then both histories are written without them, closed versions included, and every
+    layer is built anew.  Names move to the new tables at the end; a run that stops
+    before can be started again.  Returns (relation, rows_erased, rows_left) for the four
+    feeds and two histories.
+
+    Files that this leaves unused still hold the customers until they are deleted:
+    ``HistoryStore.superseded`` and ``superseded_tables`` list them.
+    """
+    relations = (*feeds.FEED_NAMES, *HISTORIES)
+    before = {r.table_name: r.row_count for r in table_counts(spark, root).where(F.col("table_name").isin(*relations)).collect()}
+    new = requests.select("customer_id").where("customer_id IS NOT NULL").distinct()
+    new.join(erased_customers(spark, root), "customer_id", "left_anti").write.mode("append").parquet(f"{root}/erased_customers")
+    for store in CustomerBuild(spark, feed_dir, root, run_ts, period).histories:
+        store.erase(erased_customers(spark, root))
+    daily_customer_build(spark, feed_dir, root, run_ts, period)
+    left = {r.table_name: r.row_count for r in table_counts(spark, root).where(F.col("table_name").isin(*relations)).collect()}
+    rows = [(name, before.get(name, left[name]) - left[name], left[name]) for name in relations]
+    return spark.createDataFrame(rows, "relation string, rows_erased bigint, rows_left bigint")

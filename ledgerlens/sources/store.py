@@ -309,27 +309,3 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Dat
         .parquet(path)
     )
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` to SQL under ``name`` without storing it (the plan is
-    inlined wherever the view is read)."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
-def name_table(spark: SparkSession, path: str, layer: str, name: str) -> DataFrame:
-    """Let SQL read the table at ``path`` as ``layer.name``.
-
-    A name that exists is pointed to the new folder in one catalog change; the
-    files it pointed to before stay as they are.
-    """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    full, stored = f"`{layer}`.`{name}`", spark.read.parquet(path)
-    if spark.catalog.tableExists(f"{layer}.{name}"):
-        if spark.table(full).schema == stored.schema:
-            spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
-            spark.catalog.refreshTable(full)
-            return spark.table(full)
-        spark.sql(f"DROP TABLE {full}")
-    return spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")

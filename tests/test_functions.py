@@ -114,10 +114,3 @@ def test_cast_columns_strict_and_lenient(spark):
     assert [tuple(r) for r in lenient.collect()] == [(1, dt.date(2024, 1, 5), 7.5), (None, None, None)]
     with pytest.raises(Exception):
         cast_columns(df, {"id": "bigint"}).collect()
-
-
-def test_publish_view(spark):
-    from ledgerlens.sources.store import publish_view
-
-    publish_view(spark.createDataFrame([(1,), (2,)], "k int"), "ledgerlens_test_view")
-    assert spark.sql("SELECT sum(k) AS s FROM ledgerlens_test_view").first().s == 3

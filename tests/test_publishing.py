@@ -8,16 +8,38 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import jobs, marts, pipeline, quality
-from ledgerlens.session import fresh_dir
-from ledgerlens.sources.store import name_table, publish_table
+from ledgerlens.sources import feeds
+from ledgerlens.sources.publishing import Build, published_tables, row_counts, superseded_tables
 
 
-def test_a_name_follows_the_newest_table(spark):
-    for rows in (3, 5):
-        path = fresh_dir(spark, "named")
-        publish_table(spark.range(rows), path)
-        name_table(spark, path, "trial", "numbers")
-        assert spark.table("trial.numbers").count() == rows
+def _publish(spark, root, **tables) -> None:
+    build = Build(spark, root)
+    for name, df in tables.items():
+        build.write(df, "trial", name)
+    build.publish()
+
+
+def test_names_move_together(spark, tmp_path):
+    root = str(tmp_path)
+
+    def rows():
+        return spark.table("trial.one").count(), spark.table("trial.two").count()
+
+    _publish(spark, root, one=spark.range(3), two=spark.range(4))
+    assert rows() == (3, 4)
+    stopped = Build(spark, root)
+    stopped.write(spark.range(5), "trial", "one")
+    assert rows() == (3, 4)
+    stopped.write(spark.range(6), "trial", "two")
+    stopped._define()  # stopped just before the end
+    assert rows() == (3, 4)
+    _publish(spark, root, one=spark.range(7), two=spark.range(8))
+    assert rows() == (7, 8)
+    _publish(spark, root, one=spark.range(9).withColumnRenamed("id", "other"))
+    assert (rows(), spark.table("trial.one").columns) == ((9, 8), ["other"])
+    counts = {(r.layer, r.table_name): r.row_count for r in row_counts(spark, root, ("trial",)).collect()}
+    assert counts == {("trial", "one"): 9, ("trial", "two"): 8}
+    assert superseded_tables(spark, root).count() == 3
 
 
 def test_published_relations_do_not_double(spark, small_dir):
@@ -26,18 +48,36 @@ def test_published_relations_do_not_double(spark, small_dir):
     assert spark.table("silver.dim_interactions").count() == written
 
 
-def test_a_failed_check_leaves_published_tables(spark, small_dir, monkeypatch):
-    path = fresh_dir(spark, "earlier")
-    publish_table(spark.range(7), path)
-    name_table(spark, path, "silver", "dim_product")
+def test_builds_publish_all_or_nothing_and_forget_erased_customers(spark, small_dir, tmp_path, monkeypatch):
+    root, run_ts = str(tmp_path), dt.datetime(2025, 1, 1, 6)
+    published = pipeline.daily_customer_build(spark, small_dir, root, run_ts)
+    before = {r.table_name: r.row_count for r in pipeline.table_counts(spark, root).collect()}
+    assert len(before) == 19 and before["customer_360"] == published.count()
+
+    # A tenth of the customers, some of them with conflicting rows, and one that nobody knows.
+    listed = feeds.read_feed(spark, small_dir, feeds.CUSTOMER_FEED).select("customer_id").distinct()
+    requests = listed.where("customer_id % 10 = 1").unionByName(spark.createDataFrame([(-5,), (None,)], "customer_id bigint"))
+    enforce = quality.enforce
 
     def fail(report):
         raise RuntimeError("a blocking item failed")
 
     monkeypatch.setattr(quality, "enforce", fail)
     with pytest.raises(RuntimeError, match="blocking"):
-        pipeline.daily_customer_build(spark, small_dir, fresh_dir(spark, "build"), dt.datetime(2025, 1, 1, 6))
-    assert spark.table("silver.dim_product").count() == 7
+        pipeline.erase_customers(spark, small_dir, root, requests, run_ts)
+    assert {r.table_name: r.row_count for r in pipeline.table_counts(spark, root).collect()} == before
+
+    monkeypatch.setattr(quality, "enforce", enforce)
+    for again in (False, True):
+        report = {r.relation: (r.rows_erased, r.rows_left) for r in pipeline.erase_customers(spark, small_dir, root, requests, run_ts).collect()}
+        assert len(report) == 6
+        for name, (erased, left) in report.items():
+            assert (erased == 0) if again else (erased > 0 and erased + left == before[name])
+    for row in published_tables(spark, f"{root}/tables").collect():
+        table = spark.table(f"{row.layer}.{row.table_name}")
+        if "customer_id" in table.columns:
+            assert table.join(requests, "customer_id", "left_semi").isEmpty(), row.table_name
+    assert not spark.table("quarantine.transaction_copies").isEmpty()
 
 
 def test_holdings_of_a_widely_shared_product(spark):
