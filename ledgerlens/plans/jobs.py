@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import activity, assertions, facts, history, marts, pipeline, quality, rejects, reports, scoring
+from ledgerlens.plans.daily_activity import DailyActivity
 from ledgerlens.plans.warehouse import Warehouse
 from ledgerlens.session import fresh_dir, storage_root
 from ledgerlens.sources import feeds
@@ -299,6 +300,15 @@ def daily_customer_build(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
+def customer_daily_activity(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Activity per customer and day after two runs, the second for what landed from December 2024 on."""
+    table = DailyActivity(spark, fresh_dir(spark, "daily-activity"))
+    raw = [feeds.read_feed(spark, feed_dir, name) for name in (feeds.TRANSACTION_FEED, feeds.INTERACTION_FEED)]
+    table.update(*raw, until=dt.datetime(2024, 12, 1))
+    table.update(*raw)
+    return table.days()
+
+
 def publish_named_tables(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Build and publish every layer, and list the tables that SQL users can read."""
     root = fresh_dir(spark, "build")
