@@ -65,17 +65,20 @@ def fact_transactions(distinct_txns: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_transaction_copies(stg_with_arrival: DataFrame, distinct_txns: DataFrame) -> DataFrame:
+def duplicate_transaction_copies(stg_with_arrival: DataFrame) -> DataFrame:
     """Feed rows beyond the first copy of each transaction key (quarantine).
 
-    Exact repeats are first collapsed with a count, so a key delivered many
+    Only keys with two or more rows are looked at further.  Exact repeats are first collapsed with a count, so a key delivered many
     times shrinks to its distinct variants before the join; ``copies`` says
     how many feed rows each returned row stands for.
     """
     cols = [c for c in stg_with_arrival.columns]
-    variants = stg_with_arrival.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    kept = [c for c in distinct_txns.columns if c != "transaction_pk"]
-    chosen = distinct_txns.select("transaction_pk", *[F.col(c).alias(f"_k_{c}") for c in kept])
+    repeated = stg_with_arrival.groupBy("transaction_pk").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    rows = stg_with_arrival.join(repeated, "transaction_pk", "left_semi")
+    variants = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    first = distinct_transactions(rows)
+    kept = [c for c in first.columns if c != "transaction_pk"]
+    chosen = first.select("transaction_pk", *[F.col(c).alias(f"_k_{c}") for c in kept])
     joined = variants.join(chosen, "transaction_pk", "left")
     # the chosen copy is recognised by every column, since copies can tie on
     # arrival time and file and still differ

@@ -59,7 +59,7 @@ def dim_interactions(spark: SparkSession, feed_dir: str) -> DataFrame:
 def fact_transactions(spark: SparkSession, feed_dir: str) -> DataFrame:
     """One row per transaction; further copies of a repeated key go to quarantine."""
     wh = Warehouse(spark, feed_dir)
-    copies = facts.duplicate_transaction_copies(wh.stg_transactions_with_arrival, wh.distinct_transactions)
+    copies = facts.duplicate_transaction_copies(wh.stg_transactions_with_arrival)
     _published(copies, "quarantine", "transaction_copies")
     return _published(wh.fact_transactions, "silver", "fact_transactions")
 
@@ -213,7 +213,9 @@ def check_accepted_values(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def check_fact_relationships(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return quality.check_fact_relationships(Warehouse(spark, feed_dir))
+    wh = Warehouse(spark, feed_dir)
+    quality.store_dimensions(wh)
+    return quality.check_fact_relationships(wh)
 
 
 def check_mobile_format(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -234,7 +236,9 @@ def check_shared_product_ids(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Write the quality report over the model built from the feeds; builds stop on it by ``quality.enforce``."""
-    return _published(quality.quality_report(Warehouse(spark, feed_dir)), "quality", "report")
+    wh = Warehouse(spark, feed_dir)
+    quality.store_dimensions(wh)
+    return _published(quality.quality_report(wh), "quality", "report")
 
 
 def fact_transactions_with_versions(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ class CustomerBuild:
         for name in SILVER:
             self.wh.use(name, self.output.write(getattr(self.wh, name), "silver", name, DATE_CLUSTERED.get(name)))
         self.wh.use("interaction_events", self.wh.fact_interactions)
-        copies = duplicate_transaction_copies(self.wh.stg_transactions_with_arrival, self.wh.distinct_transactions)
+        copies = duplicate_transaction_copies(self.wh.stg_transactions_with_arrival)
         self.output.write(copies, "quarantine", "transaction_copies")
         self._gate(SILVER, "silver")
 

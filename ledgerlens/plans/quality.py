@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import date_lit
 from ledgerlens.operators import checks
 from ledgerlens.operators.history import current_versions
+from ledgerlens.session import stored
 
 # Columns declared not-null, per relation.
 NOT_NULL = {
@@ -90,6 +91,12 @@ def check_accepted_values(wh) -> DataFrame:
     )
 
 
+def store_dimensions(wh) -> None:
+    """Write both versioned dimensions once, for reports that read them many times."""
+    for name in ("dim_customer", "dim_product"):
+        wh.use(name, stored(relation(wh, name), name))
+
+
 def check_fact_relationships(wh) -> DataFrame:
     return _union(
         [

@@ -69,7 +69,7 @@ def test_transaction_copies_account_for_every_feed_row(spark, data_root):
 
     for folder in ("sf0.001", "odd"):
         wh = Warehouse(spark, os.path.join(data_root, folder))
-        copies = duplicate_transaction_copies(wh.stg_transactions_with_arrival, wh.distinct_transactions)
+        copies = duplicate_transaction_copies(wh.stg_transactions_with_arrival)
         extra = copies.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
         assert extra + wh.distinct_transactions.count() == wh.stg_transactions_with_arrival.count()
         # no chosen first copy is itself listed as an extra copy of its key
