@@ -11,6 +11,7 @@ the earlier ones as they were.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,7 @@ class CustomerBuild:
         self.run = run_id(run_ts)
         self.output = Build(spark, f"{self.root}/tables")
         self.wh = Warehouse(spark, feed_dir, period)
+        self.counts = quality.WriteCounts(period.as_of)
         self.histories = (
             history.customer_store(spark, f"{self.root}/history/customer"),
             history.enrollment_store(spark, f"{self.root}/history/enrollment"),
@@ -63,7 +65,13 @@ class CustomerBuild:
 
     def _gate(self, relations: tuple[str, ...], layer: str) -> None:
         """Write the layer's quality report, then stop on a failed blocking item."""
-        quality.enforce(self._report(quality.quality_report(self.wh, relations=set(relations)), layer))
+        quality.enforce(self._report(quality.quality_report(self.wh, relations=set(relations), counts=self.counts), layer))
+
+    def _relation(self, layer: str, name: str) -> None:
+        """Write a relation, count violations on the way, and go on from what was written."""
+        watch = functools.partial(self.counts.watch, name)
+        written = self.output.write(getattr(self.wh, name), layer, name, cluster_by=DATE_CLUSTERED.get(name), watch=watch)
+        self.wh.use(name, written)
 
     def bronze(self) -> None:
         """Copy the feeds, without customers that were erased."""
@@ -76,7 +84,7 @@ class CustomerBuild:
 
     def staging(self) -> None:
         for name in STAGING:
-            self.wh.use(name, self.output.write(getattr(self.wh, name), "staging", name))
+            self._relation("staging", name)
         self.output.write(customer_feed_rejects(self.wh.raw(feeds.CUSTOMER_FEED)), "quarantine", "customer_feed_rejects")
         self._gate(STAGING, "staging")
 
@@ -92,7 +100,7 @@ class CustomerBuild:
     def silver(self) -> None:
         """Dimensions and facts, the latter clustered by date so that date-bounded readers prune."""
         for name in SILVER:
-            self.wh.use(name, self.output.write(getattr(self.wh, name), "silver", name, DATE_CLUSTERED.get(name)))
+            self._relation("silver", name)
         self.wh.use("interaction_events", self.wh.fact_interactions)
         copies = duplicate_transaction_copies(self.wh.stg_transactions_with_arrival)
         self.output.write(copies, "quarantine", "transaction_copies")

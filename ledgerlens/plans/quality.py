@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import date_lit
@@ -163,10 +163,9 @@ def _item(check: str, rel, col, violations, blocking: bool = False) -> DataFrame
 FUTURE_DATES = {"stage_transaction_history": "transaction_date", "stage_crm_interactions": "interaction_date"}
 
 
-def _row_level_items(wh, as_of: dt.date, wanted) -> list[DataFrame]:
-    """Not-null, accepted-value, mobile-format and future-date items, fused
-    into one conditional aggregate (one scan) per relation."""
-    conditions: dict[str, list[tuple[str, str, object]]] = {}
+def row_conditions(as_of: dt.date) -> dict[str, list[tuple[str, str, Column]]]:
+    """What single rows are checked for: per relation the check, the column and what a violation is."""
+    conditions: dict[str, list[tuple[str, str, Column]]] = {}
     for rel, cols in NOT_NULL.items():
         for c in cols:
             conditions.setdefault(rel, []).append(("check_not_null", c, F.col(c).isNull()))
@@ -179,16 +178,45 @@ def _row_level_items(wh, as_of: dt.date, wanted) -> list[DataFrame]:
     )
     for rel, c in FUTURE_DATES.items():
         conditions[rel].append(("check_no_future_dates", c, F.col(c) > date_lit(as_of)))
-    conditions = {rel: conds for rel, conds in conditions.items() if wanted(rel)}
-    if not conditions:
-        return []
+    return conditions
 
-    items = []
-    for rel, conds in conditions.items():
+
+class WriteCounts:
+    """Counts violations of single rows while their relation is written, without reading it again."""
+
+    def __init__(self, as_of: dt.date):
+        self.conditions = row_conditions(as_of)
+        self.running: dict[str, Observation] = {}
+
+    def watch(self, name: str, df: DataFrame) -> DataFrame:
+        """The same rows, counted as they pass; watch the last step before the write."""
+        checks_here = self.conditions.get(name)
+        if not checks_here:
+            return df
+        self.running[name] = Observation()
+        return df.observe(self.running[name], *(F.count_if(bad).alias(f"_v{i}") for i, (_, _, bad) in enumerate(checks_here)))
+
+    def items(self, name: str) -> list[tuple[str, str, str, int, bool]] | None:
+        """The relation's report items, or None if it was not written under watch."""
+        if name not in self.running:
+            return None
+        counts = self.running[name].get
+        return [(check, name, column, counts[f"_v{i}"], False) for i, (check, column, _) in enumerate(self.conditions[name])]
+
+
+def _row_level_items(wh, as_of: dt.date, wanted, counts: WriteCounts | None) -> list[DataFrame]:
+    """Not-null, accepted-value, mobile-format and future-date items: counted while the
+    relation was written, or else in one conditional aggregate (one scan) per relation."""
+    items, known = [], []
+    for rel, conds in row_conditions(as_of).items():
+        if not wanted(rel):
+            continue
+        counted = counts.items(rel) if counts else None
+        if counted is not None:
+            known += counted
+            continue
         names = [f"_v{i}" for i in range(len(conds))]
-        counts = relation(wh, rel).agg(
-            *[F.count(F.when(cond, 1)).alias(n) for n, (_, _, cond) in zip(names, conds)]
-        )
+        found = relation(wh, rel).agg(*[F.count_if(cond).alias(n) for n, (_, _, cond) in zip(names, conds)])
         labels = F.array(
             *[
                 F.struct(F.lit(check).alias("check_name"), F.lit(col).alias("column_name"), F.col(n).alias("violations"))
@@ -196,31 +224,34 @@ def _row_level_items(wh, as_of: dt.date, wanted) -> list[DataFrame]:
             ]
         )
         items.append(
-            counts.select(F.explode(labels).alias("_i")).select(
-                "_i.check_name",
-                F.lit(rel).alias("relation"),
-                "_i.column_name",
-                "_i.violations",
+            found.select(F.explode(labels).alias("_i")).select(
+                "_i.check_name", F.lit(rel).alias("relation"), "_i.column_name", "_i.violations", F.lit(False).alias("blocking")
             )
         )
-    return [_union(items).withColumn("blocking", F.lit(False))]
+    if known:
+        schema = "check_name string, relation string, column_name string, violations bigint, blocking boolean"
+        items.append(wh.spark.createDataFrame(known, schema))
+    return items
 
 
-def quality_report(wh, as_of: dt.date | None = None, relations: set[str] | None = None) -> DataFrame:
+def quality_report(
+    wh, as_of: dt.date | None = None, relations: set[str] | None = None, counts: WriteCounts | None = None
+) -> DataFrame:
     """One row per check item with its violation count, pass flag and whether
     a failure blocks the next layer.
 
     Row-level items share one scan per relation; key uniqueness,
     relationships and shared product ids each need their own aggregation.
     ``relations`` restricts the report to items on those relations (a layer
-    of the build), so relations of later layers are not even built.
+    of the build), so relations of later layers are not even built.  ``counts``
+    holds what was counted while relations were written.
     """
     as_of = as_of or wh.period.as_of
 
     def wanted(rel: str) -> bool:
         return relations is None or rel in relations
 
-    items: list[DataFrame] = _row_level_items(wh, as_of, wanted)
+    items: list[DataFrame] = _row_level_items(wh, as_of, wanted, counts)
     for rel, key in UNIQUE_KEYS.items():
         if not wanted(rel):
             continue

@@ -38,10 +38,10 @@ class Build:
         self.number = time.time_ns() // 1000
         self.tables: dict[tuple[str, str], DataFrame] = {}
 
-    def write(self, df: DataFrame, layer: str, name: str, cluster_by: list[str] | None = None) -> DataFrame:
-        """Write a table of this build and return a reader of it."""
+    def write(self, df: DataFrame, layer: str, name: str, **layout) -> DataFrame:
+        """Write a table of this build (``layout`` as in :func:`publish_table`) and return a reader of it."""
         path = f"{self._folder(df, layer, name)}/build={self.number}"
-        self.tables[layer, name] = publish_table(df, path, cluster_by=cluster_by)
+        self.tables[layer, name] = publish_table(df, path, **layout)
         return self.tables[layer, name]
 
     def _folder(self, df: DataFrame, layer: str, name: str) -> str:

@@ -19,6 +19,7 @@ it changes, and all of them change at once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,7 @@ def publish_table(
     path: str,
     partition_by: list[str] | None = None,
     cluster_by: list[str] | None = None,
+    watch: Callable[[DataFrame], DataFrame] = lambda df: df,
 ) -> DataFrame:
     """Fully replace the table at ``path`` with ``df`` and return a reader of it.
 
@@ -66,14 +68,14 @@ def publish_table(
     range-partitions and sorts the rows on those columns: every file then
     covers a narrow, contiguous range, and readers filtering on them skip
     files and row groups by their min/max statistics, without one folder per
-    value.
+    value.  ``watch`` may add an observation to the rows as they are written.
     """
     if partition_by:
-        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+        writer = watch(df.hint("rebalance", *partition_by)).write.mode("overwrite").partitionBy(*partition_by)
     elif cluster_by:
-        writer = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by).write.mode("overwrite")
+        writer = watch(df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)).write.mode("overwrite")
     else:
-        writer = df.write.mode("overwrite")
+        writer = watch(df).write.mode("overwrite")
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 

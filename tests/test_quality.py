@@ -3,11 +3,14 @@ items on the real feeds, and a blocking failure on a broken dimension."""
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import quality
 from ledgerlens.plans.warehouse import Warehouse
+from ledgerlens.sources.store import publish_table
 
 
 def test_report_items(spark, small_dir):
@@ -62,6 +65,18 @@ def test_report_restricted_to_a_layer(spark, small_dir):
     assert len(rows) == 14 + 4 + 2 + 1 + 2
 
 
+def test_counts_while_writing_equal_a_scan(spark, small_dir, tmp_path):
+    wh, relations = Warehouse(spark, small_dir), {"stage_customer", "stage_transaction_history", "fact_interactions"}
+    scanned = quality.quality_report(wh, relations=relations)
+    counts = quality.WriteCounts(wh.period.as_of)
+    for name, layout in (("stage_customer", None), ("fact_interactions", ["interaction_date_pk"])):
+        publish_table(getattr(wh, name), f"{tmp_path}/{name}", cluster_by=layout, watch=partial(counts.watch, name))
+    assert counts.items("stage_transaction_history") is None
+    watched = quality.quality_report(wh, relations=relations, counts=counts)
+    assert sorted(map(tuple, watched.collect())) == sorted(map(tuple, scanned.collect()))
+    assert any(violations for *_, violations, _ in counts.items("stage_customer"))
+
+
 def test_transaction_copies_account_for_every_feed_row(spark, data_root):
     import os
 
