@@ -99,14 +99,18 @@ class DailyActivity:
         self.spark.createDataFrame([(run, until)], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_runs")
         return True
 
-    def days(self) -> DataFrame:
-        """One row per customer and day with a non-zero transaction or a contact."""
+    def sums(self) -> DataFrame:
+        """Counts and exact sums (``txn_cents``) of every customer and day with a non-zero transaction or a contact."""
         return self._read("sums", SUMS_SCHEMA).groupBy("customer_id", "activity_date").agg(
             F.sum("txn_count").alias("txn_count"),
-            rounded(F.sum("txn_cents"), 2).alias("txn_amount"),
+            F.sum("txn_cents").cast("decimal(28,2)").alias("txn_cents"),
             F.sum("interaction_count").alias("interaction_count"),
         )
 
+    def days(self) -> DataFrame:
+        """The same with amounts as numbers of currency units."""
+        return self.sums().select("customer_id", "activity_date", "txn_count", rounded(F.col("txn_cents"), 2).alias("txn_amount"), "interaction_count")
+
     def window(self, as_of: dt.date, days: int = 90) -> DataFrame:
         """The profile's activity figures for a reporting date; only days of the window are read."""
         first, last = window_bounds(as_of, days)

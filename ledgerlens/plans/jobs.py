@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import activity, assertions, facts, history, marts, pipeline, quality, rejects, reports, scoring
+from ledgerlens.plans import activity, assertions, bucketed, facts, history, marts, pipeline, quality, rejects, reports, scoring
 from ledgerlens.plans.daily_activity import DailyActivity
 from ledgerlens.plans.warehouse import Warehouse
 from ledgerlens.session import fresh_dir, storage_root
@@ -313,6 +313,14 @@ def customer_daily_activity(spark: SparkSession, feed_dir: str) -> DataFrame:
     return table.days()
 
 
+def customer_360_from_buckets(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every current customer's profile at the end of 2024, from tables stored by customer."""
+    activity = DailyActivity(spark, fresh_dir(spark, "daily-activity"))
+    activity.update(*(feeds.read_feed(spark, feed_dir, name) for name in (feeds.TRANSACTION_FEED, feeds.INTERACTION_FEED)))
+    bucketed.store_profile_tables(Warehouse(spark, feed_dir), activity, fresh_dir(spark, "profile-tables"), buckets=16)
+    return bucketed.profiles_at(spark, dt.date(2024, 12, 31))
+
+
 def publish_named_tables(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Build and publish every layer, and list the tables that SQL users can read."""
     root = fresh_dir(spark, "build")

@@ -130,12 +130,15 @@ def customer_profiles(wh, as_of: dt.date | None = None, days: int | None = None,
     tx = transaction_metrics(wh.fact_transactions, as_of, days)
     intr = interaction_activity(wh.interaction_events, as_of, days)
     held = holdings(wh.fact_product_enrollments, wh.dim_product)
-    joined = customers.join(tx, "customer_id", "left").join(intr, "customer_id", "left").join(
-        held, "customer_id", "left"
-    )
+    out = assembled_profiles(customers.join(tx, "customer_id", "left").join(intr, "customer_id", "left").join(held, "customer_id", "left"))
+    return out.where(F.col("is_active90")) if active_only else out
+
+
+def assembled_profiles(joined: DataFrame) -> DataFrame:
+    """Profile columns from customers joined with their metrics, which may be missing."""
     count = F.coalesce(F.col("txn_count_90d"), F.lit(0)).cast("bigint")
     active = any_positive("txn_count_90d", "interactions_90d")
-    out = joined.select(
+    return joined.select(
         "customer_id",
         *CUSTOMER_ATTRIBUTES,
         active.alias("is_active90"),
@@ -150,7 +153,6 @@ def customer_profiles(wh, as_of: dt.date | None = None, days: int | None = None,
         .cast("decimal(28,2)")
         .alias("total_credit_limit_current"),
     )
-    return out.where(F.col("is_active90")) if active_only else out
 
 
 ACTIVITY_FIGURES = ("txn_count_90d", "txn_amount_90d", "last_transaction_date", "last_interaction_date")

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import marts
+from ledgerlens.plans import bucketed, marts
 from ledgerlens.plans.daily_activity import DailyActivity
 from ledgerlens.plans.warehouse import Warehouse
 from ledgerlens.sources import feeds
@@ -38,6 +38,23 @@ def test_windows_and_runs_add_up(spark, small_dir, tmp_path):
         assert _rows(split.window(as_of).join(current, "customer_id").select(figures)) == _rows(profiles.select(figures))
 
 
+def test_stored_profiles_need_no_shuffle(spark, small_dir, tmp_path):
+    wh, activity = Warehouse(spark, small_dir), DailyActivity(spark, f"{tmp_path}/activity")
+    activity.update(wh.raw(feeds.TRANSACTION_FEED), wh.raw(feeds.INTERACTION_FEED))
+    for _ in range(2):
+        bucketed.store_profile_tables(wh, activity, f"{tmp_path}/tables", database="trial", buckets=4)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for as_of in (dt.date(2024, 12, 31), dt.date(2024, 3, 5)):
+            found = bucketed.profiles_at(spark, as_of, database="trial")
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" in plan and "Exchange" not in plan
+            assert _rows(found) == _rows(marts.customer_profiles(wh, as_of=as_of, active_only=False))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_late_copies_and_zero_amounts(spark, tmp_path):
     def feed(name, rows):
         return spark.createDataFrame(rows, feeds.SCHEMAS[name])
