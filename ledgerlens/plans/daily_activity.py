@@ -84,7 +84,7 @@ class DailyActivity:
 
         fresh = self._new_transactions(transactions.where(landed))
         keys = fresh.select("transaction_pk", "activity_date", "customer_id", "transaction_amount")
-        keys = publish_table(keys, f"{self.path}/keys/run={run}", cluster_by=["activity_date"])
+        keys = publish_table(keys, f"{self.path}/keys/run={run}", cluster_by=["activity_date", "transaction_pk"])
         known = F.col("customer_id").isNotNull()
         paid = keys.where(known & nonzero(F.col("transaction_amount"))).select(
             "customer_id", "activity_date", F.lit(1).alias("_txn"), cents("transaction_amount").alias("_cents"), F.lit(0).alias("_contact")
@@ -95,7 +95,7 @@ class DailyActivity:
         sums = paid.unionByName(contacts).groupBy("customer_id", "activity_date").agg(
             F.sum("_txn").alias("txn_count"), F.sum("_cents").cast("decimal(28,2)").alias("txn_cents"), F.sum("_contact").alias("interaction_count")
         )
-        publish_table(sums, f"{self.path}/sums/run={run}", cluster_by=["activity_date"])
+        publish_table(sums, f"{self.path}/sums/run={run}", cluster_by=["activity_date", "customer_id"])
         self.spark.createDataFrame([(run, until)], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_runs")
         return True
 

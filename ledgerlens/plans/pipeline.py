@@ -39,9 +39,10 @@ SILVER = (
 )
 LAYERS = ("bronze", "staging", "silver", "gold")
 
+# The key comes second, so that a busy day is spread over several files.
 DATE_CLUSTERED = {
-    "fact_transactions": ["transaction_date_pk"],
-    "fact_interactions": ["interaction_date_pk"],
+    "fact_transactions": ["transaction_date_pk", "transaction_pk"],
+    "fact_interactions": ["interaction_date_pk", "interaction_pk"],
 }
 
 
