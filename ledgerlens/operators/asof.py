@@ -50,7 +50,7 @@ def latest_version(
     """Add ``version``, the version of each event's key that is valid at ``at``, or NULL.
 
     For keys with very many versions, where :func:`as_of_join` would compare every event
-    with each of them.  Versions of a key must not overlap.  Events and versions are
+    with each of them.  Where versions of a key overlap, the one that started last counts.  Events and versions are
     sorted together by time, and each event takes the last version before it.  That runs
     within slices of time; a slice starts with the version that the earlier ones end
     with, so no key is sorted as a whole.  ``version`` holds the columns of ``versions``

@@ -11,9 +11,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import to_second, ts_lit
+from ledgerlens.functions.dates import midnight, to_second, ts_lit
 from ledgerlens.functions.money import cent_sum, rounded
 from ledgerlens.functions.text import trimmed_lower
+from ledgerlens.operators.asof import latest_version
 from ledgerlens.operators.history import current_versions
 from ledgerlens.sources import feeds
 
@@ -144,3 +145,27 @@ def golden_customer_record(wh, identities: DataFrame) -> DataFrame:
     return members.groupBy("unified_id").agg(
         *(best(name) for name in attributes), F.min("signup_date").alias("signup_date"), F.count(F.lit(1)).alias("customer_count")
     )
+
+
+def activity_before_contact(wh) -> DataFrame:
+    """Each CRM contact with the customer's last transaction on an earlier day, if any.
+
+    Service staff see from it whether contacts follow recent payments or long silence.
+    Of transactions in the same second the one with the greatest key counts.
+    """
+    payment = F.max(F.struct("transaction_pk", "transaction_amount")).alias("_last")
+    payments = wh.fact_transactions.groupBy("customer_id", "transaction_ts").agg(payment)
+    payments = payments.select("customer_id", F.col("transaction_ts").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"), "_last.*")
+    contacts = wh.stg_crm_interactions.select(
+        "interaction_pk", "customer_id", "interaction_date", (midnight("interaction_date") - F.expr("INTERVAL 1 SECOND")).alias("_before")
+    )
+    found = latest_version(contacts, payments, "customer_id", "_before")
+    last = F.col("version")
+    return found.select(
+        "interaction_pk",
+        "customer_id",
+        "interaction_date",
+        last.transaction_pk.alias("transaction_pk"),
+        last.transaction_amount.alias("transaction_amount"),
+        F.date_diff("interaction_date", last.valid_from.cast("date")).alias("days_since"),
+    )

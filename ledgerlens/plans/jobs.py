@@ -354,6 +354,10 @@ def contact_to_activity(spark: SparkSession, feed_dir: str) -> DataFrame:
     return activity.contact_to_activity(Warehouse(spark, feed_dir))
 
 
+def activity_before_contact(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return activity.activity_before_contact(Warehouse(spark, feed_dir))
+
+
 def customer_timeline(spark: SparkSession, feed_dir: str) -> DataFrame:
     return activity.customer_timeline(Warehouse(spark, feed_dir))
 
