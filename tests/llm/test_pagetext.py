@@ -19,6 +19,10 @@ def test_blocks():
     assert [t for _, t in pagetext.blocks(page)] == ["a b c", "d", "ef", "g"]
     assert pagetext.blocks("") == [] and pagetext.blocks("<p> </p><!-- open") == []
 
+    # Drawings that close themselves, and made-up tags whose quotes don't pair up.
+    assert [t for _, t in pagetext.blocks("<p>a</p><svg width=1 /><p>b</p><svg d='/>'/>c<svg><p>d</svg>e")] == ["a", "b", "ce"]
+    assert [t for _, t in pagetext.blocks("<p class='x>hello</p><p title=\"y>end")] == ["hello", "end"]
+
 
 def test_gradients():
     model = pagetext.Labeller.new()
