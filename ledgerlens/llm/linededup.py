@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import stored
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+# White space within a line besides the space.
+OTHER_SPACES = r"[\t\x0B\f\r]"
 # Words are counted in this many classes of their hashes, so the counts stay small at any size of the corpus.
 CLASSES = 1 << 16
 # The columns of a line, and their names for the earlier line that it is held against.
 OTHER = {"at": "by", "_n": "_m", "_bits": "_other_bits", "_pos": "_at"}
 
 
-def _words(text: Column) -> Column:
-    return F.split(F.lower(text), WHITE_SPACE)
+def _plain(text: Column) -> Column:
+    """The text in lower case, with spaces as its only white space within lines."""
+    return F.regexp_replace(F.lower(text), OTHER_SPACES, " ")
 
 
 def _class(word_hash: Column) -> Column:
@@ -31,8 +33,13 @@ def _class(word_hash: Column) -> Column:
 
 
 def word_counts(df: DataFrame, text: str) -> Column:
-    """How frequent the words of each class are in all texts, in half powers of two."""
-    words = df.select(F.explode(_words(F.col(text))).alias("_word"))
+    """How frequent the words of each class are in all texts, in half powers of two.
+
+    The counts only order the words, and any order finds the same lines.  So the texts
+    are read as they are: a capitalised word counts for a class of its own.
+    """
+    lines = df.select(F.explode(F.split(text, "\n")).alias("_line"))
+    words = lines.select(F.explode(F.split("_line", " ")).alias("_word")).where("_word != ''")
     counts = words.groupBy(_class(F.xxhash64("_word")).alias("_class")).count()
     steps = ["0"] * CLASSES
     for row in counts.select("_class", F.floor(2 * F.log2("count")).alias("_step")).collect():
@@ -40,12 +47,15 @@ def word_counts(df: DataFrame, text: str) -> Column:
     return F.split(F.lit(",".join(steps)), ",").cast("array<long>")
 
 
-def _by_rarity(words: Column, counts: Column) -> Column:
-    """The distinct words as codes that sort from rare to frequent."""
-    hashes = F.array_distinct(F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word)))
+def _by_rarity(line: Column, counts: Column) -> Column:
+    """The distinct words of a plain line as codes that sort from rare to frequent."""
+    words = F.array_remove(F.split(line, " "), "")
+    hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
     def code(word_hash: Column) -> Column:
-        return F.shiftleft(F.get(counts, _class(word_hash)), 56) + word_hash.bitwiseAND(F.lit((1 << 56) - 1))
+        # Spark sorts an array much faster if none of its items can be null.
+        step = F.coalesce(F.get(counts, _class(word_hash)), F.lit(0).cast("long"))
+        return F.shiftleft(step, 56) + word_hash.bitwiseAND(F.lit((1 << 56) - 1))
 
     return F.sort_array(F.transform(hashes, code))
 
@@ -53,7 +63,7 @@ def _by_rarity(words: Column, counts: Column) -> Column:
 def _parities(codes: Column) -> Column:
     """64 bits, each telling whether an odd number of the words fall on it."""
     one = F.lit(1).cast("long")
-    return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, code: bits.bitwiseXOR(F.call_function("shiftleft", one, (code % 64).cast("int"))))
+    return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, code: bits.bitwiseXOR(F.call_function("shiftleft", one, code.bitwiseAND(F.lit(63)).cast("int"))))
 
 
 def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 90) -> DataFrame:
@@ -68,11 +78,15 @@ def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text"
     # A document's name within the join: its key (null as the largest) and a hash of its text.
     place = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
     counts = word_counts(df, text)
-    split = df.select(place.alias("_doc"), F.posexplode(F.split(text, "\n")).alias("_line", "_text"))
-    coded = split.select("_doc", "_line", _by_rarity(_words(F.col("_text")), counts).alias("_codes"))
+    # The place comes first, or it would be worked out from the whole text for each line.
+    split = df.select(place.alias("_doc"), _plain(F.col(text)).alias("_text"))
+    split = split.select("_doc", F.posexplode(F.split("_text", "\n")).alias("_line", "_text"))
+    # A condition on the codes would have Spark work them out twice.
+    split = split.where(F.col("_text").rlike("[^ ]"))
+    coded = split.select("_doc", "_line", _by_rarity(F.col("_text"), counts).alias("_codes"))
     size = F.size("_codes")
     shared = F.ceil(size * percent / 100).cast("int")
-    lines = coded.where(size > 0).select(
+    lines = coded.select(
         F.struct("_doc", "_line").alias("at"),
         F.struct(F.xxhash64("_codes"), F.xxhash64(F.lit(1), "_codes")).alias("_set"),
         size.alias("_n"),
@@ -129,9 +143,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, df: DataFrame, place: Column, te
     pairs = stored(pairs.select("at", "by").distinct(), "line-pairs")
     wanted = pairs.select("at").distinct().union(pairs.select("by").distinct()).distinct().join(sets.select("at", "_place"), "at")
     wanted = wanted.groupBy(F.xxhash64(F.struct("_place._doc")).alias("_name")).agg(F.collect_list(F.struct("at", "_place._line")).alias("_lines"))
-    texts = df.select(F.xxhash64(F.struct(place)).alias("_name"), F.split(text, "\n").alias("_split")).join(wanted, "_name")
+    texts = df.select(F.xxhash64(F.struct(place)).alias("_name"), F.split(_plain(F.col(text)), "\n").alias("_split")).join(wanted, "_name")
     found = texts.select(F.explode(F.transform("_lines", lambda x: F.struct(x["at"], F.get("_split", x["_line"]).alias("line")))).alias("_line"))
-    codes = found.select("_line.at", _by_rarity(_words(F.col("_line.line")), counts).alias("_a"))
+    codes = found.select("_line.at", _by_rarity(F.col("_line.line"), counts).alias("_a"))
     codes = stored(codes.dropDuplicates(["at"]), "line-codes")
     both = pairs.join(codes, "at").join(codes.select(F.col("at").alias("by"), F.col("_a").alias("_b")), "by")
     common = F.size(F.array_intersect("_a", "_b"))
