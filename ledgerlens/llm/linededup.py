@@ -143,9 +143,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, df: DataFrame, place: Column, te
     pairs = stored(pairs.select("at", "by").distinct(), "line-pairs")
     wanted = pairs.select("at").distinct().union(pairs.select("by").distinct()).distinct().join(sets.select("at", "_place"), "at")
     wanted = wanted.groupBy(F.xxhash64(F.struct("_place._doc")).alias("_name")).agg(F.collect_list(F.struct("at", "_place._line")).alias("_lines"))
-    texts = df.select(F.xxhash64(F.struct(place)).alias("_name"), F.split(_plain(F.col(text)), "\n").alias("_split")).join(wanted, "_name")
+    texts = df.select(F.xxhash64(F.struct(place)).alias("_name"), F.col(text).alias("_text")).join(wanted, "_name")
+    texts = texts.select("_lines", F.split("_text", "\n").alias("_split"))
     found = texts.select(F.explode(F.transform("_lines", lambda x: F.struct(x["at"], F.get("_split", x["_line"]).alias("line")))).alias("_line"))
-    codes = found.select("_line.at", _by_rarity(F.col("_line.line"), counts).alias("_a"))
+    codes = found.select("_line.at", _by_rarity(_plain(F.col("_line.line")), counts).alias("_a"))
     codes = stored(codes.dropDuplicates(["at"]), "line-codes")
     both = pairs.join(codes, "at").join(codes.select(F.col("at").alias("by"), F.col("_a").alias("_b")), "by")
     common = F.size(F.array_intersect("_a", "_b"))
