@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,20 @@ def allowed_cuts(ids: np.ndarray, document_ends: np.ndarray, ends_sentence: np.n
     return positions, cost[positions]
 
 
+def ends_within(low: int, high: int, length: int) -> list[int]:
+    """Ends of the sequences that hold a window's tokens, from ``low`` to ``high``.
+
+    A sequence whose length is a power of two needs no padding.  So a short window is
+    divided into such sequences, unless padding it to ``length`` costs less than the cuts.
+    Only a task's last windows are that short, so each cut is priced as one after a sentence.
+    """
+    size = high - low
+    powers = [1 << bit for bit in reversed(range(size.bit_length())) if size >> bit & 1]
+    if AT_SENTENCE * (len(powers) - 1) >= length - size:
+        return [high]
+    return [low + end for end in accumulate(powers)]
+
+
 class _Stream:
     """The tokens of one task's documents that are not in a sequence yet."""
 
@@ -92,6 +107,7 @@ class _Stream:
         cuts = best_cuts(*allowed_cuts(ids, ends, self.ends_sentence), self.length)
         if not last:
             cuts = cuts[:-1]
+        cuts = cuts[:1] + [end for window in pairwise(cuts) for end in ends_within(*window, self.length)]
         k, begin = 0, 0
         for low, high in zip(cuts, cuts[1:], strict=False):
             at = low
@@ -124,7 +140,8 @@ def pack(
     ``end_id`` alone.  Every id lies in exactly one piece.  Returns a row per
     piece: the key, ``start`` (the document's ids before it), ``length``, ``ids``
     (packed little-endian 32-bit integers), ``doc_tokens``, ``sequence_id`` and
-    ``offset``.  Sequences never span two tasks, so a task's last one may be short.
+    ``offset``.  Sequences are to be padded to ``length``, except those whose length is a
+    power of two.  None spans two tasks; the last tokens of a task go into such shorter ones.
     Repeated or null keys do no harm: each row is a document of its own.
     """
     spec = df.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))

@@ -75,3 +75,17 @@ def test_cuts_are_the_cheapest(steps):
     choices = (cost([0, *c, len(positions) - 1]) for n in range(len(positions) - 1) for c in itertools.combinations(inner, n))
     chosen = np.searchsorted(positions, packing.best_cuts(positions, penalties, 10))
     assert cost(chosen.tolist()) == min(c for c in choices if c is not None)
+
+
+def test_many_small_parts_need_little_padding(spark, tokenizer_path):
+    # Made-up texts of 100 to 700 words, spread over tasks that hold a few each.
+    rows = spark.range(400).selectExpr("id as doc_id", "repeat('A plain word. ', int(30 + id * 37 % 200)) as text")
+    pieces = packing.pack(rows.repartition(100), tokenizer_path, length=4096).groupBy("sequence_id").sum("length").collect()
+    sizes = [size for _, size in pieces]
+    assert max(sizes) <= 4096
+    assert sum(4096 - size for size in sizes if size & (size - 1)) < 0.03 * sum(sizes)
+
+
+@pytest.mark.parametrize(("size", "ends"), [(8, [8]), (2052, [2048, 2052]), (4090, [4090]), (4096, [4096]), (1, [1])])
+def test_short_windows_fill_powers_of_two(size, ends):
+    assert packing.ends_within(100, 100 + size, 4096) == [100 + end for end in ends]
