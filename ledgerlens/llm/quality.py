@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+# A text with fewer words is no document.
+FEWEST_WORDS = 20
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 # Frequent function words of each language.
@@ -121,7 +123,7 @@ def measured(df: DataFrame, text: str = "text", language: str = "lang") -> DataF
 
 def base_failed() -> Column:
     """Too few words, or too many of them in repeated windows."""
-    return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
 def references(figures: DataFrame, language: str = "lang") -> dict[str | None, tuple[list[float], list[float] | None]]:

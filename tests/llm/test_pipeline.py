@@ -33,3 +33,11 @@ def test_one_row_of_each_group_whatever_the_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = corpus_pipeline.one_of_each(spark, docs, "").collect()
     assert sorted((r.doc_id, r.text) for r in found) == [(1, one), (5, two), (7, three)]
+
+
+def test_fragments_that_repeated_lines_leave_go(spark):
+    shared, own, short = made_up("en", 1, 40), made_up("en", 2, 25), "only a few words"
+    rows = [(1, shared), (2, f"{shared}\n{short}"), (3, f"{shared}\n{own}"), (4, "short from the start")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.first_lines(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(1, shared), (3, own), (4, "short from the start")]
