@@ -45,9 +45,10 @@ def ordinary_writing(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that an earlier document or line has, and documents of which nothing is left."""
+    """Take out lines that an earlier document or line has, and documents of which too few words are left."""
     cleaned = linededup.remove_repeated_lines(_apart(docs))
-    left = (F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    words = F.size(F.array_remove(F.split("text", quality.WHITE_SPACE), ""))
+    left = (F.col("removed_lines") == 0) | (words >= quality.FEWEST_WORDS)
     cleaned = cleaned.where(F.coalesce(left, F.lit(True))).withColumn("n_chars", F.length("text").cast("long"))
     return _as_given(cleaned, docs)
 
