@@ -77,7 +77,7 @@ def ends_within(low: int, high: int, length: int) -> list[int]:
 
     A sequence whose length is a power of two needs no padding.  So a short window is
     divided into such sequences, unless padding it to ``length`` costs less than the cuts.
-    Only a task's last windows are that short, so each cut is priced as one after a sentence.
+    Only a task's last windows are divided, so each cut is priced as one after a sentence.
     """
     size = high - low
     powers = [1 << bit for bit in reversed(range(size.bit_length())) if size >> bit & 1]
@@ -105,9 +105,10 @@ class _Stream:
         ids = np.concatenate([d for _, d, _ in self.documents])
         ends = np.cumsum([len(d) for _, d, _ in self.documents])
         cuts = best_cuts(*allowed_cuts(ids, ends, self.ends_sentence), self.length)
-        if not last:
+        if last:
+            cuts = cuts[:1] + [end for window in pairwise(cuts) for end in ends_within(*window, self.length)]
+        else:
             cuts = cuts[:-1]
-        cuts = cuts[:1] + [end for window in pairwise(cuts) for end in ends_within(*window, self.length)]
         k, begin = 0, 0
         for low, high in zip(cuts, cuts[1:], strict=False):
             at = low
