@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import activity, assertions, bucketed, facts, history, marts, pipeline, quality, rejects, reports, scoring
+from ledgerlens.plans import activity, assertions, bucketed, facts, history, marts, pipeline, portfolio, quality, rejects, reports, scoring, unusual
 from ledgerlens.plans.daily_activity import DailyActivity
 from ledgerlens.plans.warehouse import Warehouse
 from ledgerlens.session import fresh_dir, storage_root
@@ -358,6 +358,14 @@ def activity_before_contact(spark: SparkSession, feed_dir: str) -> DataFrame:
     return activity.activity_before_contact(Warehouse(spark, feed_dir))
 
 
+def product_portfolio_movement(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return portfolio.product_portfolio_movement(Warehouse(spark, feed_dir).raw(feeds.ENROLLMENT_FEED))
+
+
+def unusual_transactions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return unusual.unusual_transactions(Warehouse(spark, feed_dir).stg_transactions_with_arrival)
+
+
 def customer_timeline(spark: SparkSession, feed_dir: str) -> DataFrame:
     return activity.customer_timeline(Warehouse(spark, feed_dir))
 
