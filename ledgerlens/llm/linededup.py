@@ -102,13 +102,13 @@ def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text"
     words = sets.where(long_enough).select("at", "_n", "_bits", F.posexplode("_prefix").alias("_pos", "_word"))
 
     # First against the earliest line behind each prefix word.
-    first = words.groupBy("_word").agg(F.min(F.struct("at", "_n", "_bits", "_pos")).alias("_first"), F.count(F.lit(1)).alias("_size"))
+    # Numbers, unlike structs, are aggregated without a sort.
+    first = words.groupBy("_word").agg(*(F.min_by(c, "at").alias(other) for c, other in OTHER.items()), F.count(F.lit(1)).alias("_size"))
     words = stored(words.join(first.where("_size > 1"), "_word").drop("_size"), "line-words")
-    near = words.select("*", *(F.col(f"_first.{c}").alias(other) for c, other in OTHER.items()))
-    similar = stored(_similar(near.where(_possible(percent)), sets, df, place, text, counts, percent), "similar-lines")
+    similar = stored(_similar(words.where(_possible(percent)), sets, df, place, text, counts, percent), "similar-lines")
 
     # Then, what found no match there, against all earlier lines.
-    alone = words.join(similar.select("at"), "at", "left_anti").drop("_first")
+    alone = words.join(similar.select("at"), "at", "left_anti").drop(*OTHER.values())
     others = words.select("_word", *(F.col(c).alias(other) for c, other in OTHER.items()))
     more = _similar(alone.join(others, "_word").where(_possible(percent)), sets, df, place, text, counts, percent)
 
