@@ -3,8 +3,8 @@
 Dimensions play the part of query terms.  A query's bound for a dimension is the
 most that any vector of a shard can gain there.  Once k results are known, the
 dimensions whose bounds together stay below the k-th score are non-essential:
-only vectors that gain in some essential dimension are visited, and the rest of
-their dimensions are read while the sum can still reach the k-th score.
+all vectors are summed over the essential dimensions, and the others are read only
+for vectors whose sum can still reach the k-th score.
 Shards are searched on their own and their results merged.
 """
 
@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_VECTORS, QUERY_BLOCK = 4096, 1024
+# Every vector is sent to each block of queries, so blocks are as large as one task holds with ease.
+SHARD_VECTORS, QUERY_BLOCK = 4096, 16384
 
 
 def quantized(vectors: DataFrame, vector: str, scale: float, output: str) -> DataFrame:
