@@ -143,9 +143,14 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str
     label teach nothing; without any others there is no model.
     """
     labelled = labelled.where(F.col(key).isNotNull() & F.col(text).isNotNull() & F.col(label).isNotNull())
-    by_hash = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    chosen = labelled.select(key, label).withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= per_language)
-    chosen = chosen.collect()
+    # Only hashes low enough for about four times the texts wanted are ranked, so no task sees a whole language.
+    # There is one count per language, far less than the model holds for each.
+    counts = labelled.groupBy(label).agg(F.approx_count_distinct(key).alias("_texts"))
+    low = (F.col("_hash") / 2.0**63 + 1) / 2 <= 4 * per_language / F.col("_texts")
+    ranked = labelled.select(key, label, F.xxhash64(key).alias("_hash")).join(F.broadcast(counts), label).where(low)
+    ranked = ranked.select(key, label, "_hash").distinct()
+    by_hash = Window.partitionBy(label).orderBy("_hash", key)
+    chosen = ranked.withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= per_language).collect()
     if not chosen:
         return None
     counted = add_columns(
