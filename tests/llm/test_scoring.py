@@ -62,3 +62,14 @@ def test_attention_model_learns_from_every_text(spark, tokenizer_path):
     df = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
     found = {r.doc_id: r.score for r in scoring.score_texts(df, "learn", tokenizer_path).where("not learn").collect()}
     assert found[5000] > found[5001] + 1
+
+
+def test_weights_are_fitted_to_every_window(spark):
+    # Made-up ids: 40 texts of 32 windows each.
+    draw = np.random.default_rng(0)
+    texts = [draw.integers(0, 90, 32 * scoring.WINDOW).astype(np.uint8) for _ in range(40)]
+    ids = spark.createDataFrame([(t.tobytes(),) for t in texts], "ids binary").repartition(3)
+    model = scoring.train(texts, 90, steps=1)
+    before = model.output.copy()
+    assert scoring.go_through(ids, np.dtype(np.uint8), model) == 40 * 32
+    assert np.isfinite(model.output).all() and (model.output != before).all()
