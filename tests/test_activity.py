@@ -7,6 +7,7 @@ import os
 from types import SimpleNamespace
 
 from ledgerlens.plans import activity, jobs
+from ledgerlens.plans.warehouse import Warehouse
 
 SCHEMA = """customer_id long, first_name string, last_name string, email string, mobile string, gender string,
     date_of_birth date, signup_date date, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"""
@@ -42,3 +43,20 @@ def test_assertions_list_every_item_once(spark, data_root):
     found = jobs.check_model_assertions(spark, os.path.join(data_root, "odd")).collect()
     assert len({(r.assertion, r.relation, r.column_name) for r in found}) == len(found) == 29  # 17 not null, 7 unique, 4 accepted, 1 relationship
     assert all(r.passed == (r.violations == 0) for r in found)
+
+
+def test_timeline_of_one_customer_is_numbered_day_by_day(spark, data_root):
+    wh = Warehouse(spark, os.path.join(data_root, "sf0.001"))
+    timeline = activity.customer_timeline(wh)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        plan = timeline._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # The rows that are numbered were spread by customer and day, not by customer alone.
+    moved = next(line for line in plan[plan.index("row_number()") :].splitlines() if "Exchange hashpartitioning" in line)
+    assert "_day" in moved
