@@ -12,7 +12,9 @@ from ledgerlens.sources.delimited import write_delimited
 from ledgerlens.sources.landing import LandingTable
 from ledgerlens.streaming.ingest import ingest_landing
 from ledgerlens.streaming.interactions import InteractionCounts
+from ledgerlens.streaming.landing import landing_stream
 from ledgerlens.streaming.transactions import TransactionStream
+from ledgerlens.streaming.windowed import hourly_totals
 
 
 def _tx(i, cust, amount, ts, status, file, landed):
@@ -119,3 +121,29 @@ def test_transaction_stream_recovers_from_a_crash_mid_batch(spark):
     assert job.fact().count() == 5
     totals = {r.transaction_date: (r.txn_count, r.total_amount) for r in job.daily_totals().collect()}
     assert totals[dt.date(2024, 1, 1)] == (3, 4.5)
+
+
+def test_transactions_of_a_batch_move_once_and_without_text_keys(spark, tmp_path):
+    batch = spark.createDataFrame(_batches()[0], feeds.SCHEMAS[feeds.TRANSACTION_FEED])
+    rows = TransactionStream(spark, f"{tmp_path}/state").new_rows(batch, 0)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "md5" not in plan
+
+
+def test_many_landing_folders_are_listed_by_few_tasks(spark, tmp_path):
+    spark.range(40).selectExpr("id", "id AS folder").repartition(1).write.partitionBy("folder").parquet(f"{tmp_path}/landing")
+    spark.sparkContext.setJobGroup("listing", "folders of a landing stream")
+    try:
+        landing_stream(spark, f"{tmp_path}/landing/*", spark.range(1).schema)
+        spark.read.schema("id long").parquet(f"{tmp_path}/landing/*")
+        tracker = spark.sparkContext.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+        assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 32
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_hourly_totals_remember_transactions_by_number(spark, tmp_path):
+    stream = landing_stream(spark, str(tmp_path), feeds.SCHEMAS[feeds.TRANSACTION_FEED])
+    assert "md5" not in hourly_totals(stream)._jdf.queryExecution().analyzed().toString()
