@@ -1,10 +1,13 @@
-"""The transaction fact groups copies by numbers, not by the longer text key."""
+"""The transaction fact is made from numbers; the longer text keys do not move."""
 
 from __future__ import annotations
 
 from ledgerlens.plans import facts
+from ledgerlens.plans.pipeline import erased_customers
 from ledgerlens.plans.staging import stage_transaction_history
+from ledgerlens.plans.warehouse import Warehouse
 from ledgerlens.sources.feeds import SCHEMAS, TRANSACTION_FEED
+from ledgerlens.sources.feeds import TRANSACTION_FEED
 
 
 def test_text_keys_are_not_shuffled(spark, capsys):
@@ -13,3 +16,16 @@ def test_text_keys_are_not_shuffled(spark, capsys):
     facts.distinct_transactions(staged).explain()
     plan = capsys.readouterr().out
     assert "hashpartitioning(transaction_id" in plan and "hashpartitioning(transaction_pk" not in plan
+
+
+def test_the_fact_is_put_in_order_before_it_gets_text_keys(spark, small_dir):
+    fact = facts.clustered_fact_transactions(Warehouse(spark, small_dir).distinct_transactions)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "md5" in plan[: plan.index("rangepartitioning")]
+    assert "md5" not in plan[plan.index("rangepartitioning") :]
+
+
+def test_leaving_out_nobody_moves_no_rows(spark, small_dir, tmp_path):
+    feed = Warehouse(spark, small_dir).raw(TRANSACTION_FEED)
+    kept = feed.join(erased_customers(spark, str(tmp_path)), "customer_id", "left_anti")
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
