@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import jobs, marts, pipeline, quality
-from ledgerlens.sources import feeds
+from ledgerlens.sources import feeds, store
 from ledgerlens.sources.publishing import Build, published_tables, row_counts, superseded_tables
 
 
@@ -89,3 +89,8 @@ def test_holdings_of_a_widely_shared_product(spark):
         assert row.products_held_count == size // 10 * size
         assert row.product_types_held == "credit card, savings"
         assert row.total_credit_limit_current == 2 * size // 10 * size // 2
+
+
+def test_published_files_are_packed_with_zstd(spark, tmp_path):
+    store.publish_table(spark.range(3), f"{tmp_path}/table")
+    assert all(".zstd." in f.name for f in (tmp_path / "table").glob("part-*"))

@@ -7,7 +7,6 @@ from ledgerlens.plans.pipeline import erased_customers
 from ledgerlens.plans.staging import stage_transaction_history
 from ledgerlens.plans.warehouse import Warehouse
 from ledgerlens.sources.feeds import SCHEMAS, TRANSACTION_FEED
-from ledgerlens.sources.feeds import TRANSACTION_FEED
 
 
 def test_text_keys_are_not_shuffled(spark, capsys):
