@@ -55,3 +55,10 @@ def test_rows_without_key_and_no_rows(spark):
         (0, "", 1), (0, "", 1), (7, line, 0)
     ]
     assert linededup.remove_repeated_lines(df.where("false")).count() == 0
+
+
+def test_other_white_space_separates_words(spark):
+    words = [f"w{i}" for i in range(12)]
+    texts = [(1, " ".join(words)), (2, "\t".join(words)), (3, "\x0b".join(words).upper() + "\r"), (4, "\f\t"), (5, "\f\t")]
+    found = linededup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.removed_lines for r in found.collect()} == {1: 0, 2: 1, 3: 1, 4: 0, 5: 0}
