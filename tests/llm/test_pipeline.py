@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
+
 import corpus_pipeline
-from ledgerlens.session import stored
+from ledgerlens.llm import linededup, neardup
+from ledgerlens.session import storage_root, stored
 from tests.llm.test_filters import made_up
 
 
@@ -41,3 +46,14 @@ def test_fragments_that_repeated_lines_leave_go(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = corpus_pipeline.first_lines(spark, docs, "").collect()
     assert sorted((r.doc_id, r.text) for r in found) == [(1, shared), (3, own), (4, "short from the start")]
+
+
+@pytest.mark.parametrize("find", [linededup.remove_repeated_lines, neardup.near_duplicates])
+def test_a_step_leaves_one_small_table_behind(spark, find):
+    # Made-up documents that repeat and resemble each other.
+    rows = [(i, " ".join(f"w{i % 7 + k}" for k in range(40)) + "\nshared line of some words") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    root = Path(storage_root(spark).removeprefix("file:")) / "ledgerlens"
+    before = set(root.glob("*"))
+    assert find(docs).count() == 30
+    assert len(set(root.glob("*")) - before) == 1

@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from ledgerlens.session import SHUFFLE_CLEANUP, stored
+from ledgerlens.session import SHUFFLE_CLEANUP, Scratch, stored
 
 
 def shuffle_files(spark) -> set[Path]:
@@ -22,3 +22,13 @@ def test_stored_tables_release_what_they_shuffled(spark):
     assert shuffle_files(spark) <= before
     assert spark.conf.get(SHUFFLE_CLEANUP, None) == setting
     assert rows.count() == 7
+
+
+def test_scratch_tables_go_at_the_end_of_their_block(spark):
+    with Scratch(spark) as held:
+        rows = held.stored(spark.range(10), "passing")
+        kept = stored(rows.where("id > 6"), "kept")
+        folder = Path(held.folders[0].removeprefix("file:"))
+        assert folder.exists()
+    assert not folder.exists()
+    assert kept.count() == 3
